@@ -174,5 +174,5 @@ c AS (
   SELECT te.row_id, te.discount_code AS label, tr.row_id AS nid, tr.discount_code AS nl,
          {' + '.join(f'(te.{f} - tr.{f}) * (te.{f} - tr.{f})' for f in _F5)} AS d2
   FROM te, tr
-), b AS (SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY d2, nid) AS rn FROM c)
-SELECT row_id, label, nl AS prediction, nid AS neighbour_id FROM b WHERE rn = 1"""
+), b AS (SELECT row_id, any_value(label) AS label, arg_min((nl, nid), (d2, nid)) AS best FROM c GROUP BY row_id)
+SELECT row_id, label, best[1] AS prediction, best[2] AS neighbour_id FROM b"""
