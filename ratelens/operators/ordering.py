@@ -24,8 +24,8 @@ def _slices(df: DataFrame, order: Sequence[str], group: Sequence[str], partition
     ranged = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
-        .withColumn("_slice", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POS_MASK)))
+        .withColumn("__rn_slice", F.spark_partition_id())
+        .withColumn("__rn_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POS_MASK)))
     )
     # Slice boundaries come from sampling and row ids from arrival order; a
     # reliable checkpoint freezes both so every branch below sees the same.
@@ -33,8 +33,8 @@ def _slices(df: DataFrame, order: Sequence[str], group: Sequence[str], partition
 
 
 def _join_carry(ranged: DataFrame, carry: DataFrame, group: Sequence[str]) -> DataFrame:
-    cond = [ranged["_slice"] == carry["_slice"]] + [ranged[g].eqNullSafe(carry[g]) for g in group]
-    carry_cols = [c for c in carry.columns if c not in ("_slice", *group)]
+    cond = [ranged["__rn_slice"] == carry["__rn_slice"]] + [ranged[g].eqNullSafe(carry[g]) for g in group]
+    carry_cols = [c for c in carry.columns if c not in ("__rn_slice", *group)]
     return ranged.join(F.broadcast(carry), cond, "inner").select(ranged["*"], *[carry[c] for c in carry_cols])
 
 
@@ -50,14 +50,14 @@ def number_rows(
     Equal keys get distinct consecutive numbers, as ``row_number`` does.
     """
     ranged = _slices(df, order, group, partitions)
-    per_slice = ranged.groupBy("_slice", *group).agg(
-        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_cnt")
+    per_slice = ranged.groupBy("__rn_slice", *group).agg(
+        F.min("__rn_pos").alias("__rn_first"), F.count(F.lit(1)).alias("__rn_cnt")
     )
-    w = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_slice.withColumn("_before", F.coalesce(F.sum("_cnt").over(w), F.lit(0))).drop("_cnt")
+    w = Window.partitionBy(*group).orderBy("__rn_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_slice.withColumn("__rn_before", F.coalesce(F.sum("__rn_cnt").over(w), F.lit(0))).drop("__rn_cnt")
     joined = _join_carry(ranged, carry, group)
-    return joined.withColumn(out, (F.col("_pos") - F.col("_first") + F.col("_before")).cast("long")).drop(
-        "_slice", "_pos", "_first", "_before"
+    return joined.withColumn(out, (F.col("__rn_pos") - F.col("__rn_first") + F.col("__rn_before")).cast("long")).drop(
+        "__rn_slice", "__rn_pos", "__rn_first", "__rn_before"
     )
 
 
@@ -76,20 +76,20 @@ def running_scan(
     callers should make the ordering unique.
     """
     ranged = _slices(df, order, group, partitions)
-    local = Window.partitionBy("_slice", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = Window.partitionBy("__rn_slice", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     scanned = ranged.select(
         "*",
         *[F.sum(c).over(local).alias(f"_ls_{c}") for c in sums],
         *[F.last(c, ignorenulls=True).over(local).alias(f"_ll_{c}") for c in lasts],
     )
     order_struct = F.struct(*[F.col(c) for c in order])
-    per_slice = ranged.groupBy("_slice", *group).agg(
+    per_slice = ranged.groupBy("__rn_slice", *group).agg(
         *[F.sum(c).alias(f"_t_{c}") for c in sums],
         *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order_struct)).alias(f"_z_{c}") for c in lasts],
     )
-    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*group).orderBy("__rn_slice").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_slice.select(
-        "_slice", *group,
+        "__rn_slice", *group,
         *[F.coalesce(F.sum(f"_t_{c}").over(earlier), F.lit(0)).alias(f"_cs_{c}") for c in sums],
         *[F.last(f"_z_{c}", ignorenulls=True).over(earlier).alias(f"_cl_{c}") for c in lasts],
     )
@@ -99,6 +99,6 @@ def running_scan(
         outs[f"{c}_cum"] = F.col(f"_ls_{c}") + F.col(f"_cs_{c}")
     for c in lasts:
         outs[f"{c}_last"] = F.coalesce(F.col(f"_ll_{c}"), F.col(f"_cl_{c}"))
-    helper = ["_slice", "_pos"] + [f"_ls_{c}" for c in sums] + [f"_cs_{c}" for c in sums]
+    helper = ["__rn_slice", "__rn_pos"] + [f"_ls_{c}" for c in sums] + [f"_cs_{c}" for c in sums]
     helper += [f"_ll_{c}" for c in lasts] + [f"_cl_{c}" for c in lasts]
     return joined.withColumns(outs).drop(*helper)
