@@ -213,3 +213,24 @@ FROM (SELECT DISTINCT hotel_name FROM scaled) h
 CROSS JOIN (SELECT DISTINCT combo FROM scaled) l
 LEFT JOIN scaled s ON s.hotel_name = h.hotel_name AND s.combo = l.combo
 """
+
+
+def matrix_from_aggregates(
+    hotel_counts: DataFrame, date_counts: DataFrame, cell_mins: DataFrame,
+    hotels: int = TOP_HOTELS, dates: int = TOP_DATES,
+) -> DataFrame:
+    """The long matrix from running aggregates instead of raw rows.
+
+    ``hotel_counts`` (hotel_name, offer_count) and ``date_counts``
+    (checkin_date, offer_count) count non-NULL keys; ``cell_mins`` holds the
+    cheapest price of every (hotel_name, checkin_date, discount_code),
+    NULL keys included.
+    """
+    def top(counts: DataFrame, key: str, k: int) -> DataFrame:
+        ordering = [F.col("offer_count").desc(), F.col(key).asc()]
+        return counts.where(F.col(key).isNotNull() & (F.col("offer_count") > 0)).orderBy(*ordering).limit(k)
+
+    th, td = top(hotel_counts, "hotel_name", hotels), top(date_counts, "checkin_date", dates)
+    cells = rel.semi_join_keys(cell_mins, hotel_name=th, checkin_date=td)
+    grid = grid_of(cell_mins, td)
+    return complete_grid(scaled_cells_of(cells, grid), "hotel_name", "combo", "price", fill=-1.0)
