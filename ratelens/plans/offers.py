@@ -10,7 +10,7 @@ from ratelens.functions import day_diff, discount_diff, discount_perc, weekday_n
 from ratelens.operators import relational as rel
 from ratelens.schema import OFFER_COLUMNS, OFFERS_SCHEMA
 from ratelens.session import new_run_dir
-from ratelens.sources.csv_files import csv_scan_named, write_csv
+from ratelens.sources.csv_files import read_written_csv, write_csv
 from ratelens.sources.tables import offers
 
 ENRICHED_SCHEMA = T.StructType(
@@ -56,14 +56,14 @@ def enrich_offers(spark: SparkSession, folder: str) -> DataFrame:
     """Enrich every offer, save the result as a CSV folder and return what was saved."""
     out = new_run_dir(spark, "enriched_offers")
     write_csv(enrich(offers(spark, folder)), out, mode="overwrite")
-    return csv_scan_named(spark, out, ENRICHED_SCHEMA)
+    return read_written_csv(spark, out, ENRICHED_SCHEMA)
 
 
 def write_offers_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the offers as a CSV folder with a header and read them back with their schema."""
     out = new_run_dir(spark, "offers_csv")
     write_csv(offers(spark, folder).select(*OFFER_COLUMNS), out, mode="overwrite")
-    return csv_scan_named(spark, out, OFFERS_SCHEMA)
+    return read_written_csv(spark, out, OFFERS_SCHEMA)
 
 
 WRITE_OFFERS_CSV_SQL = "SELECT * FROM hotel_offers"

@@ -10,7 +10,7 @@ from ratelens.operators import relational as rel
 from ratelens.operators.reshape import complete_grid
 from ratelens.schema import OFFER_COLUMNS, VALID_CODES
 from ratelens.session import new_run_dir
-from ratelens.sources.csv_files import csv_scan_named, write_matrix_csv
+from ratelens.sources.csv_files import read_written_csv, write_matrix_csv
 from ratelens.sources.tables import offers
 from pyspark.sql import types as T
 
@@ -136,7 +136,7 @@ def price_profile_matrix(spark: SparkSession, folder: str) -> DataFrame:
     schema = T.StructType(
         [T.StructField("hotel_name", T.StringType())] + [T.StructField(lbl, T.DoubleType()) for lbl in labels]
     )
-    saved = csv_scan_named(spark, out, schema)
+    saved = read_written_csv(spark, out, schema)
     if not labels:
         return long
     return saved.unpivot("hotel_name", labels, "combo", "value")
