@@ -62,8 +62,9 @@ def _with_projections(df: DataFrame, dim: int) -> DataFrame:
     return df.withColumns(cols)
 
 
-def _nearest(seekers: DataFrame, active: DataFrame, width: float, span: float) -> DataFrame:
-    """(id, nn, h): each seeker's nearest other active cluster, ties to the smaller id."""
+def _nearest(seekers: DataFrame, active: DataFrame, width: float, span: float) -> tuple[DataFrame, float]:
+    """(id, nn, h) for each seeker's nearest other active cluster, ties to the smaller id,
+    and the cell width the search ended with."""
     offsets = F.array(*[
         F.struct(*[F.lit(o).alias(f"o{i}") for i, o in enumerate(c)])
         for c in itertools.product((-1, 0, 1), repeat=len(_PROJ))
@@ -95,15 +96,16 @@ def _nearest(seekers: DataFrame, active: DataFrame, width: float, span: float) -
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out, width
 
 
-def _freeze(df: DataFrame) -> DataFrame:
-    """Write loop state to the checkpoint folder, computing it once, so the plan stays short."""
-    cached = df.persist()
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+def _freeze(df: DataFrame, parts: int = 1) -> DataFrame:
+    """Write loop state to the checkpoint folder so the plan stays short.
+
+    The state has one row per cluster; ``parts`` grows with the number of
+    points so each slice stays a modest size.
+    """
+    return df.coalesce(parts).checkpoint(eager=True)
 
 
 def ward_linkage(points: DataFrame, key: str = "hotel_name", vector: str = "vector") -> tuple[DataFrame, DataFrame]:
@@ -123,16 +125,19 @@ def ward_linkage(points: DataFrame, key: str = "hotel_name", vector: str = "vect
     dim = len(leaves.select(vector).first()[0])
     # A cluster's working id is unique for its (size, smallest leaf): clusters
     # sharing a smallest leaf are nested and differ in size.
+    parts = max(1, n // 20000)
     active = _with_projections(
         leaves.select(
             "id", F.lit(1).cast("long").alias("size"), F.col("id").alias("first"),
             F.col(vector).cast("array<double>").alias("centroid"),
         ), dim,
-    ).checkpoint(eager=True)
+    ).coalesce(parts).checkpoint(eager=True)
     ext = active.agg(*[(F.max(q) - F.min(q)).alias(q) for q in _PROJ]).first()
     span = max(float(ext[q] or 0.0) for q in _PROJ)
     width = 2.0 ** math.floor(math.log2(max(span / max(n, 1) ** (1.0 / 3), 1e-9))) if span > 0 else 1.0
-    nn = _freeze(_nearest(active, active, width, span))
+    parts = max(1, n // 20000)
+    found, width = _nearest(active, active, width, span)
+    nn = _freeze(found, parts)
     merges = []
     rnd, left = 0, n
     info = None
@@ -154,21 +159,21 @@ def ward_linkage(points: DataFrame, key: str = "hotel_name", vector: str = "vect
             .withColumn("new_id", F.col("size") * F.lit(n) + F.col("first"))
         )
         merged = merged.persist()
+        k = merged.count()
         merges.append(merged.select(F.lit(rnd).alias("round"), "a", "b", "height", "size", "new_id"))
         gone = merged.select(F.col("a").alias("id")).unionByName(merged.select(F.col("b").alias("id")))
         fresh = _with_projections(merged.select(F.col("new_id").alias("id"), "size", "first", "centroid"), dim)
         rnd += 1
-        active = _freeze(active.join(gone, "id", "left_anti").unionByName(fresh))
-        left = active.count()
+        active = _freeze(active.join(gone, "id", "left_anti").unionByName(fresh), parts)
+        left -= k
         if left <= 1:
             break
         stale = nn.join(gone, "id", "left_anti")
         lost = stale.join(gone.withColumnRenamed("id", "nn"), "nn", "left_semi").select("id")
         keep = stale.join(lost, "id", "left_anti")
         seekers = active.join(lost.unionByName(fresh.select("id")), "id", "left_semi").persist()
-        typical = keep.agg(F.percentile_approx("h", 0.5)).first()[0] or width
-        start = 2.0 ** math.floor(math.log2(max(float(typical), 1e-9)))
-        nn = _freeze(keep.unionByName(_nearest(seekers, active, start, span)))
+        found, width = _nearest(seekers, active, width, span)
+        nn = _freeze(keep.unionByName(found), parts)
         seekers.unpersist()
         merged.unpersist()
     allm = merges[0]
