@@ -62,9 +62,10 @@ def _with_projections(df: DataFrame, dim: int) -> DataFrame:
     return df.withColumns(cols)
 
 
-def _nearest(seekers: DataFrame, active: DataFrame, width: float, span: float) -> tuple[DataFrame, float]:
+def _nearest(seekers: DataFrame, active: DataFrame, width: float, span: float) -> tuple[DataFrame, float, list]:
     """(id, nn, h) for each seeker's nearest other active cluster, ties to the smaller id,
-    and the cell width the search ended with."""
+    the cell width the search ended with, and the cached pieces to release once
+    the result is saved."""
     offsets = F.array(*[
         F.struct(*[F.lit(o).alias(f"o{i}") for i, o in enumerate(c)])
         for c in itertools.product((-1, 0, 1), repeat=len(_PROJ))
@@ -96,7 +97,12 @@ def _nearest(seekers: DataFrame, active: DataFrame, width: float, span: float) -
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out, width
+    return out, width, parts
+
+
+def _release(cached: list) -> None:
+    for df in cached:
+        df.unpersist()
 
 
 def _freeze(df: DataFrame, parts: int = 1) -> DataFrame:
@@ -136,8 +142,9 @@ def ward_linkage(points: DataFrame, key: str = "hotel_name", vector: str = "vect
     span = max(float(ext[q] or 0.0) for q in _PROJ)
     width = 2.0 ** math.floor(math.log2(max(span / max(n, 1) ** (1.0 / 3), 1e-9))) if span > 0 else 1.0
     parts = max(1, n // 20000)
-    found, width = _nearest(active, active, width, span)
+    found, width, cached = _nearest(active, active, width, span)
     nn = _freeze(found, parts)
+    _release(cached)
     merges = []
     rnd, left = 0, n
     info = None
@@ -172,14 +179,16 @@ def ward_linkage(points: DataFrame, key: str = "hotel_name", vector: str = "vect
         lost = stale.join(gone.withColumnRenamed("id", "nn"), "nn", "left_semi").select("id")
         keep = stale.join(lost, "id", "left_anti")
         seekers = active.join(lost.unionByName(fresh.select("id")), "id", "left_semi").persist()
-        found, width = _nearest(seekers, active, width, span)
+        found, width, cached = _nearest(seekers, active, width, span)
         nn = _freeze(keep.unionByName(found), parts)
+        _release(cached)
         seekers.unpersist()
         merged.unpersist()
     allm = merges[0]
     for m in merges[1:]:
         allm = allm.unionByName(m)
     ordered = number_rows(allm, ["height", "round", "new_id"], out="step").checkpoint(eager=True)
+    merged.unpersist()
     final_id = ordered.select(F.col("new_id").alias("tid"), (F.col("step") + F.lit(n)).alias("fid"))
 
     def relabel(col: str) -> Column:
