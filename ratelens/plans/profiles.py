@@ -128,11 +128,13 @@ def price_profile_matrix(spark: SparkSession, folder: str) -> DataFrame:
     order.  The long form returned is read back from that file, so the
     matrix is computed once.
     """
-    long = matrix_of(offers(spark, folder))
+    # At most 150 x 160 cells: cached so the label list and the CSV share one computation.
+    long = matrix_of(offers(spark, folder)).persist()
     labels = [r[0] for r in long.select("combo").distinct().orderBy("combo").collect()]
     wide = long.groupBy("hotel_name").pivot("combo", labels).agg(F.first("value"))
     out = new_run_dir(spark, "price_profile_matrix")
     write_matrix_csv(wide, "hotel_name", labels, out, mode="overwrite")
+    long.unpersist()
     schema = T.StructType(
         [T.StructField("hotel_name", T.StringType())] + [T.StructField(lbl, T.DoubleType()) for lbl in labels]
     )
