@@ -125,22 +125,31 @@ def price_profile_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Normalised hotel x (date, code) matrix in long form; the wide form is saved as CSV.
 
     The wide CSV has hotel_name first and one column per label in label
-    order.  The long form returned is read back from that file, so the
-    matrix is computed once.
+    order.  The labelled cells (at most 150 x 160) are computed once and
+    cached; the wide matrix is their pivot with -1 for absent cells, and the
+    long form returned is read back from the saved file.
     """
-    # At most 150 x 160 cells: cached so the label list and the CSV share one computation.
-    long = matrix_of(offers(spark, folder)).persist()
-    labels = [r[0] for r in long.select("combo").distinct().orderBy("combo").collect()]
-    wide = long.groupBy("hotel_name").pivot("combo", labels).agg(F.first("value"))
+    df = offers(spark, folder)
+    td = top_dates_of(df)
+    top_rows = rel.semi_join_keys(df, hotel_name=top_hotels_of(df), checkin_date=td)
+    cells = cells_of(top_rows).where(F.col("discount_code").isin(*VALID_CODES) & F.col("min_price").isNotNull())
+    labelled = cells.join(F.broadcast(grid_of(df, td)), ["checkin_date", "discount_code"]).persist()
+    stats = labelled.agg(F.min("min_price").alias("lo"), F.max("min_price").alias("hi"),
+                         F.sort_array(F.collect_set("combo")).alias("labels")).first()
+    labels = list(stats["labels"] or [])
+    lo, hi = stats["lo"], stats["hi"]
+    price = F.lit(0.0) if lo == hi else (F.col("min_price") - F.lit(lo)) / F.lit(hi - lo) * F.lit(100)
+    scaled = labelled.select("hotel_name", "combo", price.cast("double").alias("price"))
+    wide = scaled.groupBy("hotel_name").pivot("combo", labels).agg(F.first("price")).na.fill(-1.0)
     out = new_run_dir(spark, "price_profile_matrix")
     write_matrix_csv(wide, "hotel_name", labels, out, mode="overwrite")
-    long.unpersist()
+    labelled.unpersist()
+    if not labels:
+        return spark.createDataFrame([], "hotel_name string, combo string, value double")
     schema = T.StructType(
         [T.StructField("hotel_name", T.StringType())] + [T.StructField(lbl, T.DoubleType()) for lbl in labels]
     )
     saved = read_written_csv(spark, out, schema)
-    if not labels:
-        return long
     return saved.unpivot("hotel_name", labels, "combo", "value")
 
 
