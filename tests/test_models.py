@@ -1,6 +1,5 @@
 """Classifier laws, brute-force nearest neighbours and repeatable splits."""
 
-import itertools
 import math
 
 import pytest

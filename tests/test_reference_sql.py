@@ -1,6 +1,5 @@
 """Every job with reference SQL agrees with DuckDB over the same tables."""
 
-import os
 
 import pytest
 
