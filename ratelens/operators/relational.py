@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ratelens.functions import as_decimal_text, day_diff, weekday_name
 
@@ -78,18 +79,39 @@ def best_per_group(
     rows = df.where(F.col(value).isNotNull())
     for k in keys:
         rows = rows.where(F.col(k).isNotNull())
-    best = F.max(
-        F.struct(
-            F.col(value).alias("v"),
-            F.col(code).isNotNull().alias("has_code"),
-            (-F.col(code).cast("long")).alias("neg_code"),
+    integral = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+    if not (isinstance(df.schema[value].dataType, integral) and isinstance(df.schema[code].dataType, integral)):
+        # Other value types: the general, sort-based max over a struct.
+        best = F.max(
+            F.struct(
+                F.col(value).alias("v"),
+                F.col(code).isNotNull().alias("has_code"),
+                (-F.col(code).cast("long")).alias("neg_code"),
+            )
         )
-    )
-    agg = rows.groupBy(*keys).agg(best.alias("_best"))
+        agg = rows.groupBy(*keys).agg(best.alias("_best"))
+        return agg.select(
+            *keys,
+            (-F.col("_best.neg_code")).cast(df.schema[code].dataType).alias(code),
+            F.col("_best.v").alias(value),
+        ).where(F.col(code).isNotNull())
+    # A max over a struct forces a sort-based aggregate.  Instead the value and
+    # a 33-bit tie-break (has a code, then the smaller code) are packed into
+    # one exact integer decimal, value * 2^33 + tie, whose max is a plain
+    # fixed-width aggregate: hash-based, combined map-side before the shuffle.
+    # The group's max value, taken alongside, unpacks the winning tie-break.
+    shift = F.lit(2**33).cast("decimal(11,0)")
+    code_col = F.col(code).cast("long")
+    tie = F.when(F.col(code).isNull(), F.lit(0)).otherwise(F.lit(2**32 + 2**31 - 1) - code_col)
+    packed = F.col(value).cast("decimal(20,0)") * shift + tie.cast("decimal(11,0)")
+    agg = rows.groupBy(*keys).agg(F.max(value).alias("_v"), F.max(packed).alias("_packed"))
+    tie_won = (F.col("_packed") - F.col("_v").cast("decimal(20,0)") * shift).cast("long")
     return agg.select(
         *keys,
-        (-F.col("_best.neg_code")).cast(df.schema[code].dataType).alias(code),
-        F.col("_best.v").alias(value),
+        F.when(tie_won >= F.lit(2**32), F.lit(2**32 + 2**31 - 1) - tie_won)
+        .cast(df.schema[code].dataType)
+        .alias(code),
+        F.col("_v").cast(df.schema[value].dataType).alias(value),
     ).where(F.col(code).isNotNull())
 
 

@@ -57,6 +57,40 @@ def test_best_offer_per_group(golden):
     assert sum(r.discount_code for r in best) == 2 + 1 + 4 + 1 + 4 + 2 + 3 + 1
 
 
+# Made-up groups probing the arg-max: extreme values and codes, ties, NULL codes,
+# a group whose best row has no code, and a group with no value at all.
+_ARGMAX_ROWS = [
+    ("g1", 9223372036854775807, 5), ("g1", 9223372036854775807, -2147483648), ("g1", 0, 1),
+    ("g2", -9223372036854775808, 2147483647), ("g2", -9223372036854775808, None),
+    ("g3", 7, None), ("g3", 7, 3), ("g3", 7, 2147483647), ("g3", 6, -5),
+    ("g4", 10, None), ("g4", 9, 1),
+    ("g5", None, 4),
+    ("g6", -1, 0), ("g6", -1, -1),
+]
+
+
+def _argmax_brute(rows):
+    out = {}
+    for key in {r[0] for r in rows}:
+        group = [r for r in rows if r[0] == key and r[1] is not None]
+        if not group:
+            continue
+        top = max(r[1] for r in group)
+        codes = [r[2] for r in group if r[1] == top and r[2] is not None]
+        if codes:
+            out[key] = (min(codes), top)
+    return out
+
+
+@pytest.mark.parametrize("value_type", ["long", "double"])
+def test_best_per_group_edge_values(spark, value_type):
+    rows = _ARGMAX_ROWS if value_type == "long" else [(k, None if v is None else float(v % 1000), c) for k, v, c in _ARGMAX_ROWS]
+    df = spark.createDataFrame(rows, f"k string, v {value_type}, c int")
+    best = rel.best_per_group(df, ["k"], value="v", code="c")
+    assert {r.k: (r.c, r.v) for r in best.collect()} == _argmax_brute(rows)
+    assert best.schema["v"].dataType == df.schema["v"].dataType
+
+
 def test_top_rows_by_number_and_text(golden):
     e = enrich(golden)
     kept = sorted(r._row for r in rel.max_rows_per_group(e, "hotel_name", "discount_diff").collect())
