@@ -146,7 +146,7 @@ def find_benchmark_items(
     items give repeated rows.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    schema = docs.select("doc_id").schema.add("item_id", items.schema["item_id"].dataType).add("distance", "int").add("start", "int").add("stop", "int")
+    schema = docs.select("doc_id").schema.add("item_id", items.schema["item_id"].dataType).add("distance", "integer").add("start", "integer").add("stop", "integer")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = size // block_bytes + 1
     found = None
