@@ -216,8 +216,8 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int =
     keyed = docs.select(*keep).withColumn("__row", F.xxhash64(*[F.col(c) for c, kind in docs.select(*keep).dtypes if not kind.startswith("map")]))
     # Rows that are equal throughout share a key; their repeated windows are the same.
     found = repeated_windows(keyed.select(F.col("__row").alias("row_key"), F.col(text).alias("text")), window)
-    ranges = found.groupBy("row_key").agg(F.collect_set(F.struct("first", "n")).alias("__ranges"))
-    joined = keyed.join(ranges, keyed["__row"] == ranges["row_key"], "left").drop("__row", "row_key")
+    ranges = found.groupBy(F.col("row_key").alias("__key")).agg(F.collect_set(F.struct("first", "n")).alias("__ranges"))
+    joined = keyed.join(ranges, keyed["__row"] == ranges["__key"], "left").drop("__row", "__key")
     schema = docs.select(*keep, F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed")).schema
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
