@@ -6,48 +6,20 @@ only the small summaries are shuffled, however skewed the keys are.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _partition_counters(key: str, capacity: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        for pdf in batches:
-            vc = pdf[key].value_counts(dropna=True)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        counts = counts.sort_values(ascending=False, kind="stable")
-        # Misra-Gries reduction: keep the top `capacity` counters, lowered by
-        # the next count, so each kept count undercounts by at most n/(capacity+1).
-        cut = float(counts.iloc[capacity]) if len(counts) > capacity else 0.0
-        kept = counts.iloc[:capacity] - cut
-        kept = kept[kept > 0]
-        yield pd.DataFrame({key: kept.index.astype(str), "n": kept.values.astype("int64")})
-
-    return summarise
-
-
-def heavy_hitters(df: DataFrame, key: str, k: int, capacity: int = 2000) -> DataFrame:
+def heavy_hitters(df: DataFrame, key: str, k: int, capacity: int = 1 << 15) -> DataFrame:
     """The ``k`` most frequent non-NULL values with estimated counts, in one pass.
 
-    Each task keeps at most ``capacity`` Misra-Gries counters; merging sums
-    them by key and reduces again.  Every estimate undercounts by at most
-    N / (capacity + 1) for N non-NULL rows, and only ``capacity`` rows per
-    task are shuffled.
+    Built on Spark's frequent-items sketch.  With ``capacity`` items tracked
+    an estimate is off by at most about 3.5 N / ``capacity`` for N rows.
+    Values are listed by falling count; fewer are listed if there are fewer.
     """
-    per_task = df.select(key).where(F.col(key).isNotNull()).mapInPandas(
-        _partition_counters(key, capacity), f"{key} string, n long"
-    )
-    merged = per_task.groupBy(key).agg(F.sum("n").alias("n"))
-    top = merged.orderBy(F.col("n").desc(), F.col(key)).limit(capacity + 1).checkpoint(eager=True)
-    cut = top.orderBy(F.col("n").desc(), F.col(key)).offset(capacity).agg(F.coalesce(F.max("n"), F.lit(0))).scalar()
-    reduced = top.select(key, (F.col("n") - cut).alias("est_count")).where(F.col("est_count") > 0)
-    return reduced.orderBy(F.col("est_count").desc(), F.col(key)).limit(k)
+    top = F.expr(f"approx_top_k(`{key}`, {k}, {capacity})")
+    found = df.where(F.col(key).isNotNull()).agg(top.alias("top")).select(F.inline("top"))
+    return found.select(F.col("item").alias(key), F.col("count").alias("est_count"))
 
 
 def distinct_per_group(df: DataFrame, group: str, value: str, rsd: float = 0.01) -> DataFrame:

@@ -17,6 +17,7 @@ from ratelens.functions import iso_date
 from ratelens.functions.hashing import split_key
 from ratelens.operators import classify, features, metrics, neighbors
 from ratelens.operators import relational as rel
+from ratelens.operators.exact_tree import grow_tree
 from ratelens.plans.offers import complete_top_rows, enrich
 from ratelens.schema import VALID_CODES
 from ratelens.sources.tables import offers
@@ -118,9 +119,9 @@ def _split(rows: DataFrame, seed: int, share: float) -> tuple[DataFrame, DataFra
 
 def tree_report(df: DataFrame) -> CodeReport:
     train, test = _split(feature_rows(df), 1, 0.25)
-    model = classify.fit_tree(train, FIVE, max_depth=30, max_bins=None)
-    pred = _aligned_probs(model.transform(test), model.classes)
-    imp = train.sparkSession.createDataFrame(model.importances(), "feature string, importance double")
+    tree = grow_tree(train, test, FIVE)
+    pred = _aligned_probs(tree.scored, tree.classes)
+    imp = train.sparkSession.createDataFrame(tree.importances(), "feature string, importance double")
     return CodeReport(pred, {"feature_importance": imp})
 
 

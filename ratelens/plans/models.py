@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelens.operators import classify, features, neighbors
+from ratelens.operators.exact_tree import grow_tree
 from ratelens.schema import CODE_FEATURES
 from ratelens.sources.tables import read_table
 
@@ -43,22 +44,20 @@ def weighted_split(spark: SparkSession, folder: str) -> DataFrame:
 def tree_full_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Unpruned Gini tree on five features; predictions for the held-out quarter."""
     train, test = _materialised(_exact(spark, folder))
-    model = classify.fit_tree(train, FIVE, max_depth=30, max_bins=None)
-    return model.transform(test).select("row_id", "label", "prediction")
+    return grow_tree(train, test, FIVE).scored.select("row_id", "label", "prediction")
 
 
 def tree_class_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Leaf class shares of the unpruned tree for every held-out row and class."""
     train, test = _materialised(_exact(spark, folder))
-    model = classify.fit_tree(train, FIVE, max_depth=30, max_bins=None)
-    return classify.explode_probs(model.transform(test), "row_id", model.classes)
+    tree = grow_tree(train, test, FIVE)
+    return classify.explode_probs(tree.scored, "row_id", tree.classes)
 
 
 def tree_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Each feature's share of the unpruned tree's total Gini decrease."""
     train, _ = _materialised(_exact(spark, folder))
-    model = classify.fit_tree(train, FIVE, max_depth=30, max_bins=None)
-    return spark.createDataFrame(model.importances(), "feature string, importance double")
+    return spark.createDataFrame(grow_tree(train, train.limit(0), FIVE).importances(), "feature string, importance double")
 
 
 def tree_binned_predictions(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ def test_exact_holdout_ignores_partitioning(spark):
 def test_separable_tree_is_perfect(spark):
     rows = [(i, float(i % 10), float(i % 3), 1 if i % 10 < 5 else 3) for i in range(200)]
     df = spark.createDataFrame(rows, "row_id long, a double, b double, label int")
-    model = classify.fit_tree(df, ["a", "b"], max_depth=5, max_bins=None)
+    model = classify.fit_tree(df, ["a", "b"], max_depth=5)
     out = model.transform(df).collect()
     assert all(r.prediction == r.label for r in out)
     assert all(abs(sum(r.probs) - 1) < 1e-9 for r in out)
