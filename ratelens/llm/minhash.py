@@ -70,7 +70,7 @@ def splice(text: str, following: str) -> str:
     return text[: len(text) - half] + following[:half]
 
 
-_RESULT = "doc_id {}, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+_RESULT = "doc_id {}, n_chars long, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, near_edited double, near_next double"
 
 
 def _compare(keys: list, texts: list[str], following: list[str]) -> list[list]:
@@ -78,8 +78,8 @@ def _compare(keys: list, texts: list[str], following: list[str]) -> list[list]:
     edited = [splice(text, other) for text, other in zip(texts, following, strict=True)]
     changed = fingerprints(edited)
     return [
-        keys, [len(text) for text in texts], [hashlib.sha256(text.encode()).hexdigest() for text in edited],
-        [row.tobytes().hex() for row in own], [row.tobytes().hex() for row in changed],
+        keys, [len(text) for text in texts], [hashlib.sha256(text.encode()).digest() for text in edited],
+        [row.tobytes() for row in own], [row.tobytes() for row in changed],
         likeness(own, changed).tolist(), likeness(own, then).tolist(),
     ]
 
@@ -104,7 +104,7 @@ def compare_with_next(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
         def rows(columns: list[list], edge: str | None, texts: list[str | None]) -> pa.RecordBatch:
             n = len(texts)
-            kinds = [key_type, pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
+            kinds = [key_type, pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.float64(), pa.float64()]
             arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
             arrays += [pa.array([part] * n, pa.int32()), pa.array([edge] * n, pa.string()), pa.array(texts, pa.string())]
             return pa.RecordBatch.from_arrays(arrays, names)
@@ -123,7 +123,7 @@ def compare_with_next(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
             yield rows([[held[0]], *[[None]] * 6], "last", [held[1]])
 
     names = [field.split()[0] for field in result.split(", ")] + ["part", "edge", "text"]
-    compared = keyed.repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text").mapInArrow(run, result + ", part int, edge string, text string").checkpoint()
+    compared = keyed.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(run, result + ", part int, edge string, text string").checkpoint()
 
     def finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_slices(batches, "text", 1 << 20):
@@ -136,7 +136,8 @@ def compare_with_next(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     after = after.select("part", F.coalesce("next_part", "first_part").alias("next_part"))
     following = firsts.select(F.col("part").alias("next_part"), F.col("text").alias("following"))
     edges = compared.where("edge = 'last'").join(after, "part").join(following, "next_part").select("doc_id", "text", "following")
-    return compared.where("edge IS NULL").select(names[:7]).union(edges.mapInArrow(finish, result))
+    rows = compared.where("edge IS NULL").select(names[:7]).union(edges.mapInArrow(finish, result))
+    return rows.withColumns({c: F.lower(F.hex(c)) for c in ("edited_sha256", "fingerprint", "edited_fingerprint")})
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
