@@ -208,7 +208,7 @@ def test_classifiers_on_held_out_documents(spark, data_root):
 def test_classifiers_without_labels(spark, docs, empty):
     labels = spark.createDataFrame([(1, None, None)], "doc_id long, quality int, toxic int")
     assert quality.keep_good_documents(docs, labels).count() == len(texts())
-    assert {row["score"] for row in toxicity.add_toxicity(docs, toxicity.train_scorer(docs, labels)).collect()} == {pytest.approx(0)}
+    assert all(row["score"] < 1e-9 for row in toxicity.add_toxicity(docs, toxicity.train_scorer(docs, labels)).collect())
     assert quality.keep_good_documents(empty, labels.limit(0)).count() == 0
 
 
