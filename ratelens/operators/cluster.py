@@ -20,8 +20,11 @@ therefore settled exactly; the rest retry with doubled cells.
 Dendrogram positions and the flat cut use pointer jumping over the merge
 tree, so they take O(log depth) joins whatever the tree's shape.
 
-Exactly tied heights other than between identical points may be ordered
-differently from a one-pair-at-a-time run.
+Rounds go on while more than ``TASK_CLUSTERS`` clusters are left.  The rest,
+the top of the tree, is merged one closest pair at a time in a single task,
+where more tasks would only wait for each other.  There equal heights go to
+the pair with the smallest ids; merges of equal height from earlier rounds
+are ordered by round.
 """
 
 from __future__ import annotations
@@ -29,11 +32,14 @@ from __future__ import annotations
 import itertools
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratelens.operators.ordering import number_rows
 
+TASK_CLUSTERS = 2_000
 _PROJ = ("q0", "q1", "q2")
 
 
@@ -104,50 +110,78 @@ def _release(cached: list) -> None:
         df.unpersist()
 
 
-def _freeze(df: DataFrame, parts: int = 1) -> DataFrame:
-    """Write loop state to the checkpoint folder so the plan stays short.
+def _merge_closest(sizes: np.ndarray, centroids: np.ndarray) -> list[tuple[int, int, float]]:
+    """Merge all clusters one closest pair at a time; merge k makes cluster n + k.
 
-    The state has one row per cluster; ``parts`` grows with the number of
-    points so each slice stays a modest size.
+    Returns the smaller and larger cluster of each merge and its height.  Equal
+    heights go to the pair with the smallest (smaller, larger) numbers.
     """
-    return df.coalesce(parts).checkpoint(eager=True)
-
-
-def ward_linkage(points: DataFrame, key: str = "hotel_name", vector: str = "vector") -> tuple[DataFrame, DataFrame]:
-    """Ward merge tree over ``points``.
-
-    Returns ``(linkage, leaves)``: linkage has step, left_id, right_id
-    (left_id < right_id), height and size, with merge ``step`` creating
-    cluster ``n + step``; leaves maps leaf id 0..n-1 (by ``key`` in
-    code-point order) to ``key``.
-    """
-    leaves = number_rows(points.select(key, vector), [key], out="id").checkpoint(eager=True)
-    n = leaves.count()
-    schema = "step long, left_id long, right_id long, height double, size long"
-    spark = points.sparkSession
-    if n < 2:
-        return spark.createDataFrame([], schema), leaves.select("id", key)
-    dim = len(leaves.select(vector).first()[0])
-    # A cluster's working id is unique for its (size, smallest leaf): clusters
-    # sharing a smallest leaf are nested and differ in size.
-    parts = max(1, n // 20000)
-    active = _with_projections(
-        leaves.select(
-            "id", F.lit(1).cast("long").alias("size"), F.col("id").alias("first"),
-            F.col(vector).cast("array<double>").alias("centroid"),
-        ), dim,
-    ).coalesce(parts).checkpoint(eager=True)
+    n = len(sizes)
+    size, centre = np.zeros(2 * n - 1), np.zeros((2 * n - 1, centroids.shape[1]))
+    size[:n], centre[:n] = sizes, centroids
+
+    def heights(one: int, others: np.ndarray) -> np.ndarray:
+        weight = 2 * size[one] * size[others] / (size[one] + size[others])
+        return np.sqrt(weight * ((centre[others] - centre[one]) ** 2).sum(axis=1))
+
+    height = np.full((2 * n - 1, 2 * n - 1), np.inf)  # rows are the smaller number
+    for i in range(n - 1):
+        height[i, i + 1 : n] = heights(i, np.arange(i + 1, n))
+    near = height.argmin(axis=1)
+    least = height[np.arange(len(near)), near]
+    alive = np.arange(2 * n - 1) < n
+    merges, top = [], 0.0
+    for new in range(n, 2 * n - 1):
+        a = int(least.argmin())
+        b = int(near[a])
+        top = max(top, float(least[a]))  # rounding must not put a merge below its parts
+        merges.append((a, b, top))
+        size[new] = size[a] + size[b]
+        centre[new] = (size[a] * centre[a] + size[b] * centre[b]) / size[new]
+        alive[[a, b]] = False
+        height[[a, b]], height[:, [a, b]], least[[a, b]] = np.inf, np.inf, np.inf
+        rest = np.flatnonzero(alive)
+        height[rest, new] = heights(new, rest)
+        lost = rest[(near[rest] == a) | (near[rest] == b)]
+        near[lost] = height[lost].argmin(axis=1)
+        closer = rest[height[rest, new] < height[rest, near[rest]]]
+        near[closer] = new
+        least[rest] = height[rest, near[rest]]
+        alive[new] = True
+    return merges
+
+
+def _finish(active: DataFrame, n: int, rnd: int) -> DataFrame:
+    """All merges of the clusters that are left, found in one task."""
+
+    def merge(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values("id")
+        ids, sizes, firsts = (frame[c].tolist() for c in ("id", "size", "first"))
+        rows = []
+        for k, (a, b, height) in enumerate(_merge_closest(np.array(sizes, float), np.stack(frame["centroid"].tolist()))):
+            sizes.append(sizes[a] + sizes[b])
+            firsts.append(min(firsts[a], firsts[b]))
+            ids.append(sizes[-1] * n + firsts[-1])
+            rows.append((rnd + k, ids[a], ids[b], height, sizes[-1], ids[-1]))
+        return pd.DataFrame(rows, columns=["round", "a", "b", "height", "size", "new_id"])
+
+    schema = "round long, a long, b long, height double, size long, new_id long"
+    return active.select("id", "size", "first", "centroid").groupBy().applyInPandas(merge, schema)
+
+
+def _merge_rounds(active: DataFrame, n: int, dim: int, stop: int) -> tuple[list[DataFrame], DataFrame]:
+    """Merge reciprocal nearest neighbours until at most ``stop`` clusters are left: the merges and those clusters."""
+    merges: list[DataFrame] = []
+    left = n
+    if left <= stop:
+        return merges, active
     ext = active.agg(*[(F.max(q) - F.min(q)).alias(q) for q in _PROJ]).first()
     span = max(float(ext[q] or 0.0) for q in _PROJ)
-    width = 2.0 ** math.floor(math.log2(max(span / max(n, 1) ** (1.0 / 3), 1e-9))) if span > 0 else 1.0
-    parts = max(1, n // 20000)
+    width = 2.0 ** math.floor(math.log2(max(span / n ** (1.0 / 3), 1e-9))) if span > 0 else 1.0
     found, width, cached = _nearest(active, active, width, span)
-    nn = _freeze(found, parts)
+    nn = found.checkpoint()
     _release(cached)
-    merges = []
-    rnd, left = 0, n
-    info = None
-    while left > 1:
+    while True:
         pairs = nn.alias("a").join(nn.alias("b"), (F.col("a.nn") == F.col("b.id")) & (F.col("b.nn") == F.col("a.id")))
         pairs = pairs.where(F.col("a.id") < F.col("b.id")).select(
             F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.col("a.h").alias("height")
@@ -163,31 +197,53 @@ def ward_linkage(points: DataFrame, key: str = "hotel_name", vector: str = "vect
                 ).alias("centroid"),
             )
             .withColumn("new_id", F.col("size") * F.lit(n) + F.col("first"))
+            .checkpoint()
         )
-        merged = merged.persist()
-        k = merged.count()
-        merges.append(merged.select(F.lit(rnd).alias("round"), "a", "b", "height", "size", "new_id"))
-        gone = merged.select(F.col("a").alias("id")).unionByName(merged.select(F.col("b").alias("id")))
+        left -= merged.count()
+        merges.append(merged.select(F.lit(len(merges)).cast("long").alias("round"), "a", "b", "height", "size", "new_id"))
+        gone = merged.select(F.explode(F.array("a", "b")).alias("id"))
         fresh = _with_projections(merged.select(F.col("new_id").alias("id"), "size", "first", "centroid"), dim)
-        rnd += 1
-        active = _freeze(active.join(gone, "id", "left_anti").unionByName(fresh), parts)
-        left -= k
-        if left <= 1:
-            break
+        active = active.join(gone, "id", "left_anti").unionByName(fresh).checkpoint()
+        if left <= stop:
+            return merges, active
         stale = nn.join(gone, "id", "left_anti")
         lost = stale.join(gone.withColumnRenamed("id", "nn"), "nn", "left_semi").select("id")
         keep = stale.join(lost, "id", "left_anti")
         seekers = active.join(lost.unionByName(fresh.select("id")), "id", "left_semi").persist()
         found, width, cached = _nearest(seekers, active, width, span)
-        nn = _freeze(keep.unionByName(found), parts)
-        _release(cached)
-        seekers.unpersist()
-        merged.unpersist()
+        nn = keep.unionByName(found).checkpoint()
+        _release([*cached, seekers])
+
+
+def ward_linkage(
+    points: DataFrame, key: str = "hotel_name", vector: str = "vector", task_clusters: int = TASK_CLUSTERS
+) -> tuple[DataFrame, DataFrame]:
+    """Ward merge tree over ``points``.
+
+    Returns ``(linkage, leaves)``: linkage has step, left_id, right_id
+    (left_id < right_id), height and size, with merge ``step`` creating
+    cluster ``n + step``; leaves maps leaf id 0..n-1 (by ``key`` in
+    code-point order) to ``key``.  The last ``task_clusters`` clusters are
+    merged in one task.
+    """
+    leaves = number_rows(points.select(key, vector), [key], out="id").checkpoint(eager=True)
+    n = leaves.count()
+    schema = "step long, left_id long, right_id long, height double, size long"
+    if n < 2:
+        return points.sparkSession.createDataFrame([], schema), leaves.select("id", key)
+    dim = len(leaves.select(vector).first()[0])
+    # A cluster's working id is unique for its (size, smallest leaf): clusters
+    # sharing a smallest leaf are nested and differ in size.
+    start = leaves.select(
+        "id", F.lit(1).cast("long").alias("size"), F.col("id").alias("first"),
+        F.col(vector).cast("array<double>").alias("centroid"),
+    )
+    merges, active = _merge_rounds(_with_projections(start, dim), n, dim, max(task_clusters, 1))
+    merges.append(_finish(active, n, len(merges)))
     allm = merges[0]
     for m in merges[1:]:
         allm = allm.unionByName(m)
     ordered = number_rows(allm, ["height", "round", "new_id"], out="step").checkpoint(eager=True)
-    merged.unpersist()
     final_id = ordered.select(F.col("new_id").alias("tid"), (F.col("step") + F.lit(n)).alias("fid"))
 
     def relabel(col: str) -> Column:
@@ -204,6 +260,17 @@ def ward_linkage(points: DataFrame, key: str = "hotel_name", vector: str = "vect
     return linkage, leaves.select("id", key)
 
 
+def nearest_centre(points: DataFrame, centres: DataFrame, vector: str = "vector") -> DataFrame:
+    """Add ``cluster``: the number of the centre at least Euclidean distance, ties to the smaller number.
+
+    ``centres`` has ``cluster`` and ``centre``, a row per cluster.  They travel
+    to every task as one array, so pass only a bounded number.
+    """
+    every = centres.agg(F.collect_list(F.struct("cluster", "centre"))).scalar()
+    ranked = F.transform("_every", lambda c: F.struct(_sq_dist(c["centre"], F.col(vector)).alias("distance"), c["cluster"].alias("cluster")))
+    return points.withColumn("_every", every).withColumn("cluster", F.array_min(ranked)["cluster"]).drop("_every")
+
+
 def _jump(nodes: DataFrame, value: str) -> DataFrame:
     """Pointer jumping: (id, anc, <value>) -> (id, root, sum of <value> along the path).
 

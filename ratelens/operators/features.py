@@ -29,13 +29,8 @@ def code_dictionary(df: DataFrame, features: Sequence[str], by_frequency: bool =
     The numbering runs on range slices, so a large dictionary such as hotel
     names is never numbered in one task.
     """
-    parts = [
-        df.select(F.lit(f).alias("feature"), _text(f, df).alias("value")).where(F.col("value").isNotNull())
-        for f in features
-    ]
-    allv = parts[0]
-    for p in parts[1:]:
-        allv = allv.unionByName(p)
+    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), _text(f, df).alias("value")) for f in features])
+    allv = df.select(F.inline(pairs)).where(F.col("value").isNotNull())
     counted = allv.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
     if by_frequency:
         counted = counted.withColumn("_neg_n", -F.col("n"))
@@ -46,13 +41,21 @@ def code_dictionary(df: DataFrame, features: Sequence[str], by_frequency: bool =
     return coded.select("feature", "value", "n", F.col("code").cast("int").alias("code"))
 
 
-def apply_codes(df: DataFrame, dictionary: DataFrame, features: Sequence[str], suffix: str = "_code") -> DataFrame:
-    """Replace each feature by its code from ``dictionary`` as ``<feature><suffix>``."""
+def apply_codes(
+    df: DataFrame, dictionary: DataFrame, features: Sequence[str], suffix: str = "_code", bounded: Sequence[str] = ()
+) -> DataFrame:
+    """Replace each feature by its code from ``dictionary`` as ``<feature><suffix>``.
+
+    Features in ``bounded`` have few values whatever the table's size, such as
+    dates; their codes are broadcast, so that no busy value gathers its rows.
+    """
     out = df
     for f in features:
         d = dictionary.where(F.col("feature") == f).select(
             F.col("value").alias(f"_v_{f}"), F.col("code").alias(f"{f}{suffix}")
         )
+        if f in bounded:
+            d = F.broadcast(d)
         out = out.withColumn(f"_v_{f}", _text(f, df)).join(d, f"_v_{f}", "left").drop(f"_v_{f}")
     return out
 

@@ -8,6 +8,7 @@ features are coded by descending frequency.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,10 @@ from ratelens.operators import classify, features, metrics, neighbors
 from ratelens.operators import relational as rel
 from ratelens.operators.exact_tree import grow_tree
 from ratelens.plans.offers import complete_top_rows, enrich
-from ratelens.schema import VALID_CODES
-from ratelens.sources.tables import offers
+from ratelens.schema import GROUP_KEYS, VALID_CODES
+from ratelens.session import new_run_dir
+from ratelens.sources import feed
+from ratelens.sources.tables import offers, read_table
 
 CODED = ["snapshot_date", "checkin_date", "hotel_name", "week_day"]
 CODE_NAMES = {"snapshot_date": "snapshot_code", "checkin_date": "checkin_code", "hotel_name": "hotel_code", "week_day": "weekday_code"}
@@ -41,7 +44,7 @@ def top_rows(df: DataFrame) -> DataFrame:
 
 def coded(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Rows with the four coded features and ``label``."""
-    out = features.apply_codes(rows, dictionary, CODED)
+    out = features.apply_codes(rows, dictionary, CODED, bounded=["snapshot_date", "checkin_date", "week_day"])
     out = out.withColumnsRenamed({f"{f}_code": CODE_NAMES[f] for f in CODED})
     return out.withColumn("label", F.col("discount_code"))
 
@@ -97,6 +100,17 @@ class CodeReport:
     def roc_auc(self) -> DataFrame:
         return metrics.roc_auc(self.predictions, by=())
 
+    def save(self, path: str, tables: Sequence[str]) -> None:
+        """Write the named figures and the confusion matrix as Parquet tables below ``path``."""
+        self.predictions = self.predictions.checkpoint()
+        for name in ("confusion", *tables):
+            table = self.extra[name] if name in self.extra else getattr(self, name)
+            table.write.parquet(f"{path}/{name}")
+
+
+CURVE_TABLES = ("accuracy", "class_counts", "roc_points", "roc_auc")
+RATE_TABLES = ("accuracy", "class_rates", "precision_recall")
+
 
 def _key(seed: int, with_code: bool = False):
     parts = [iso_date("snapshot_date"), iso_date("checkin_date"), F.col("hotel_name")]
@@ -166,24 +180,93 @@ def best_offer_features(spark: SparkSession, folder: str) -> DataFrame:
     return feature_rows(offers(spark, folder))
 
 
+def _delivered(report: CodeReport, name: str, tables: Sequence[str]) -> DataFrame:
+    """Save a report's tables in a new folder and return its confusion matrix from there."""
+    spark = report.predictions.sparkSession
+    path = new_run_dir(spark, name)
+    report.save(path, tables)
+    return spark.read.parquet(f"{path}/confusion")
+
+
 def discount_code_tree_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Hold-out confusion matrix of the unpruned tree on best offers."""
-    return tree_report(offers(spark, folder)).confusion
+    """Hold-out confusion matrix of the unpruned tree on best offers.
+
+    Accuracy, counts per code, feature importances, ROC curves and their areas are saved beside it.
+    """
+    return _delivered(tree_report(offers(spark, folder)), "tree_report", (*CURVE_TABLES, "feature_importance"))
 
 
 def discount_code_bayes_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Hold-out confusion matrix of Gaussian naive Bayes on best offers."""
-    return bayes_report(offers(spark, folder)).confusion
+    """Hold-out confusion matrix of Gaussian naive Bayes on best offers; accuracy, counts and ROC are saved beside it."""
+    return _delivered(bayes_report(offers(spark, folder)), "bayes_report", CURVE_TABLES)
 
 
 def discount_code_knn_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Hold-out confusion matrix of the nearest-neighbour classifier on best offers."""
-    return knn_report(offers(spark, folder)).confusion
+    """Hold-out confusion matrix of the nearest-neighbour classifier; accuracy, counts and ROC are saved beside it."""
+    return _delivered(knn_report(offers(spark, folder)), "knn_report", CURVE_TABLES)
 
 
 def discount_code_hotel_tree_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Hold-out confusion matrix of the binned tree on per-hotel top-discount rows."""
-    return hotel_tree_report(offers(spark, folder)).confusion
+    """Hold-out confusion matrix of the binned tree on per-hotel top-discount rows.
+
+    Accuracy, rates per code, precision and recall are saved beside it.
+    """
+    return _delivered(hotel_tree_report(offers(spark, folder)), "hotel_tree_report", RATE_TABLES)
+
+
+def discount_code_tree_roc(spark: SparkSession, folder: str) -> DataFrame:
+    """One-vs-rest ROC curves of the unpruned tree on best offers, scored by leaf shares."""
+    return tree_report(offers(spark, folder)).roc_points
+
+
+def _figures(model: str, table: DataFrame, measures: Sequence[str], item: str | None = None) -> DataFrame:
+    """The columns ``measures`` as rows (model, measure, item, value)."""
+    values = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
+    named = table.select((F.col(item).cast("string") if item else F.lit("all")).alias("item"), F.inline(values))
+    return named.where(F.col("value").isNotNull()).select(F.lit(model).alias("model"), "measure", "item", "value")
+
+
+def discount_code_model_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Every hold-out figure of the four discount-code classifiers, one per row."""
+    df = offers(spark, folder)
+    path = new_run_dir(spark, "model_reports")
+    for model, build in (("tree", tree_report), ("bayes", bayes_report), ("knn", knn_report), ("hotel_tree", hotel_tree_report)):
+        report = build(df)
+        report.predictions = report.predictions.checkpoint()
+        figures = _figures(model, report.accuracy, ["accuracy"])
+        if model == "hotel_tree":
+            figures = figures.union(_figures(model, report.class_rates, ["tpr", "fpr"], "code"))
+            figures = figures.union(_figures(model, report.precision_recall, ["precision", "recall"]))
+        else:
+            figures = figures.union(_figures(model, report.class_counts, ["tp", "fp", "fn"], "code"))
+            figures = figures.union(_figures(model, report.roc_auc, ["auc"], "curve"))
+        if "feature_importance" in report.extra:
+            importance = report.extra["feature_importance"].replace({code: name for name, code in CODE_NAMES.items()}, subset="feature")
+            figures = figures.union(_figures(model, importance, ["importance"], "feature"))
+        figures.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+def suggest_codes(stored: DataFrame, crawled: DataFrame) -> DataFrame:
+    """The likeliest best code of every crawled (snapshot_date, checkin_date, hotel_name), and its probability.
+
+    Gaussian naive Bayes learns from the best offers in ``stored``.  Features
+    are coded over both tables, so hotels and dates seen for the first time
+    have codes too.
+    """
+    columns = [*GROUP_KEYS, "day_diff", "week_day", "discount_code"]
+    new = enrich(crawled.select(*GROUP_KEYS, *[F.lit(0).alias(c) for c in ("original_price", "discount_price")]).dropna().distinct())
+    rows = best_rows(stored).select(*columns).unionByName(new.withColumn("discount_code", F.lit(None).cast("int")).select(*columns)).checkpoint()
+    every = coded(rows, features.code_dictionary(rows, CODED)).checkpoint()
+    model = classify.fit_gaussian_nb(every.where(F.col("label").isNotNull()), FIVE)
+    scored = model.probabilities(model.predict(every.where(F.col("label").isNull())))
+    return scored.select(*GROUP_KEYS, F.col("prediction").alias("suggested_code"), F.array_max("probs").alias("probability"))
+
+
+def suggest_discount_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Suggest a discount code for every hotel, check-in and snapshot in the landed crawl exports."""
+    crawled = feed.checked_lines(read_table(spark, folder, "offer_feed_lines")).where("valid")
+    return suggest_codes(offers(spark, folder), crawled)
 
 
 def discount_code_model_comparison(spark: SparkSession, folder: str) -> DataFrame:

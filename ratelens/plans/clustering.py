@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratelens.functions import combo_key
 from ratelens.operators import cluster
+from ratelens.operators import relational as rel
 from ratelens.operators.reshape import matrix_vectors
-from ratelens.plans.profiles import matrix_of
+from ratelens.plans.profiles import cells_of, matrix_of, top_dates_of, top_hotels_of
+from ratelens.schema import VALID_CODES
 from ratelens.session import new_run_dir
 from ratelens.sources.tables import offers, read_table
 
@@ -66,3 +69,38 @@ def hotel_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def hotel_clusters_skip_first(spark: SparkSession, folder: str) -> DataFrame:
     """As hotel_clusters without the alphabetically first matrix hotel."""
     return _clusters_job(spark, folder, skip_first=True)
+
+
+def segments_of(df: DataFrame) -> DataFrame:
+    """The cluster of every hotel with a price on a busy date: hotel_name, cluster.
+
+    The busiest hotels are clustered by price profile.  Every other hotel
+    joins the cluster whose mean profile is nearest to its own profile over
+    the same dates, codes and price scale.
+    """
+    cells = cells_of(rel.semi_join_keys(df, checkin_date=top_dates_of(df)))
+    cells = cells.where(F.col("hotel_name").isNotNull() & F.col("min_price").isNotNull() & F.col("discount_code").isin(*VALID_CODES))
+    cells = cells.select("hotel_name", combo_key("checkin_date", "discount_code").alias("combo"), "min_price").checkpoint()
+    busiest = top_hotels_of(df).select("hotel_name").checkpoint()
+    scale = cells.join(F.broadcast(busiest), "hotel_name", "left_semi").agg(
+        F.min("min_price").alias("lo"), F.max("min_price").alias("hi"), F.sort_array(F.collect_set("combo")).alias("labels")
+    ).first()
+    lo, hi, labels = scale
+    price = F.lit(0.0) if lo == hi else (F.col("min_price") - lo) / F.lit(hi - lo) * 100
+    known = F.map_from_entries(F.collect_list(F.struct("combo", price.alias("price"))))
+    profiles = cells.where(F.col("combo").isin(labels)).groupBy("hotel_name").agg(known.alias("known"))
+    vector = F.array(*[F.coalesce(F.col("known")[label], F.lit(-1.0)) for label in labels]).cast("array<double>")
+    profiles = profiles.select("hotel_name", vector.alias("vector")).checkpoint()
+
+    points = profiles.join(F.broadcast(busiest), "hotel_name", "left_semi")
+    groups = clusters_of(points)[0].select("hotel_name", "cluster").checkpoint()
+    values = points.join(groups, "hotel_name").select("cluster", F.posexplode("vector"))
+    means = values.groupBy("cluster", "pos").agg(F.avg("col").alias("mean"))
+    centres = means.groupBy("cluster").agg(F.transform(F.sort_array(F.collect_list(F.struct("pos", "mean"))), lambda x: x["mean"]).alias("centre"))
+    others = profiles.join(F.broadcast(busiest), "hotel_name", "left_anti")
+    return groups.unionByName(cluster.nearest_centre(others, centres).select("hotel_name", "cluster"))
+
+
+def hotel_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Every hotel's group of similar price profiles, the busiest hotels' groups being the pattern."""
+    return segments_of(offers(spark, folder))

@@ -1,8 +1,10 @@
 """Ward merge tree against a naive one-pair-at-a-time Ward, layout and cut."""
 
 import numpy as np
+import pytest
 
 from ratelens.operators import cluster
+from ratelens.plans import clustering, profiles
 
 
 def naive_ward(points):
@@ -39,14 +41,30 @@ def test_four_points(spark):
     assert cut == {"a": 1, "b": 1, "c": 2, "d": 2}
 
 
-def test_matches_naive_ward_and_invariants(spark):
+def test_equal_heights_go_to_the_smallest_pair(spark):
+    pts = [[0.0], [0.0], [0.0], [5.0], [5.0], [100.0]]
+    df = spark.createDataFrame([(f"h{i}", p) for i, p in enumerate(pts)], "hotel_name string, vector array<double>")
+    got = sorted(cluster.ward_linkage(df)[0].collect())
+    assert [(r.left_id, r.right_id) for r in got] == [(a, b) for a, b, _, _ in naive_ward(pts)]
+    assert [(r.left_id, r.right_id) for r in got[:3]] == [(0, 1), (2, 6), (3, 4)]
+
+
+def test_one_task_equals_naive_ward_on_a_grid_full_of_ties():
+    pts = np.array([[x, y] for x in range(5) for y in range(4)] * 2, float)
+    got = cluster._merge_closest(np.ones(len(pts)), pts)
+    exp = naive_ward(pts)
+    assert [m[:2] for m in got] == [e[:2] for e in exp]
+
+
+@pytest.mark.parametrize("task_clusters", [cluster.TASK_CLUSTERS, 6])
+def test_matches_naive_ward_and_invariants(spark, task_clusters):
     rng = np.random.default_rng(7)
     centers = rng.normal(0, 20, size=(4, 6))
     pts = [centers[i % 4] + rng.normal(0, 1, 6) for i in range(18)]
     pts.append(pts[3].copy())  # an exact duplicate merges at height 0
     df = spark.createDataFrame([(f"h{i:02d}", [float(x) for x in p]) for i, p in enumerate(pts)],
                                "hotel_name string, vector array<double>")
-    linkage, leaves = cluster.ward_linkage(df)
+    linkage, leaves = cluster.ward_linkage(df, task_clusters=task_clusters)
     got = sorted(linkage.collect())
     exp = naive_ward(pts)
     assert [(r.left_id, r.right_id, r.size) for r in got] == [(a, b, s) for a, b, _, s in exp]
@@ -57,3 +75,21 @@ def test_matches_naive_ward_and_invariants(spark):
     assert abs(sum(h * h for h in heights) / 2 - total) < 1e-6 * total
     pos = sorted(r.position for r in cluster.dendrogram_layout(linkage, leaves).collect())
     assert pos == list(range(len(pts)))
+
+
+def test_segments_follow_the_nearest_group(spark, sf0001):
+    got = {r.hotel_name: r.cluster for r in clustering.hotel_segments(spark, sf0001).collect()}
+    clusters = {r.hotel_name: r.cluster for r in clustering.hotel_clusters(spark, sf0001).collect()}
+    assert {h: got[h] for h in clusters} == clusters
+    df = spark.read.parquet(f"{sf0001}/hotel_offers.parquet")
+    matrix = profiles.matrix_of(df).toPandas().pivot(index="hotel_name", columns="combo", values="value")
+    centres = matrix.groupby(matrix.index.map(clusters)).mean()
+    offers = df.select("hotel_name", "checkin_date", "discount_code", "discount_price").toPandas().dropna()
+    offers["combo"] = offers.checkin_date.astype(str) + "_" + offers.discount_code.astype(int).astype(str)
+    cells = offers[offers.combo.isin(matrix.columns)].groupby(["hotel_name", "combo"]).discount_price.min()
+    top = cells[cells.index.get_level_values(0).isin(matrix.index)]
+    wide = ((cells - top.min()) / (top.max() - top.min()) * 100).unstack().reindex(columns=matrix.columns).fillna(-1.0)
+    assert set(wide.index) == set(got) and len(got) > len(clusters)
+    for hotel in wide.index.difference(matrix.index):
+        distance = ((centres - wide.loc[hotel]) ** 2).sum(axis=1)
+        assert distance[got[hotel]] <= distance.min() + 1e-6

@@ -3,7 +3,7 @@
 
 import pytest
 
-from ratelens.plans import classification, evaluation, models, offers, profiles
+from ratelens.plans import classification, evaluation, models, offers, profiles, trends
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -17,6 +17,7 @@ CASES = [
               "multinomial_nb_predictions", "knn_predictions"]),
     (classification, ["sorted_feature_codes", "frequency_feature_codes", "best_offer_features",
                       "discount_code_bayes_report"]),
+    (trends, ["offer_price_history", "lead_time_discounts"]),
 ]
 PARAMS = [(m, n) for m, names in CASES for n in names]
 
