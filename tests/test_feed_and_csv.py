@@ -3,6 +3,8 @@
 import collections
 import datetime as dt
 
+from pyspark.sql import types as T
+
 from ratelens.plans import feed as feed_jobs
 from ratelens.plans import offers as offer_jobs
 from ratelens.plans import sketches
@@ -80,3 +82,10 @@ def test_distinct_estimate_bound(spark, odd):
     df = spark.read.parquet(f"{odd}/hotel_offers.parquet").where("checkin_date is not null")
     exact = {r.checkin_date: r.n for r in df.groupBy("checkin_date").agg({"hotel_name": "approx_count_distinct"}).withColumnRenamed("approx_count_distinct(hotel_name)", "n").collect()}
     assert set(got) == set(exact)
+
+
+def test_names_like_the_null_marker_survive_csv(spark, tmp_path):
+    names = ["\\N", "\\\\N", "\\", "N", "", None, "a \\N"]
+    write_csv(spark.createDataFrame([(n,) for n in names], "hotel_name string"), f"{tmp_path}/names")
+    back = read_written_csv(spark, f"{tmp_path}/names", T.StructType([T.StructField("hotel_name", T.StringType())]))
+    assert sorted(map(repr, (r.hotel_name for r in back.collect()))) == sorted(map(repr, names))
