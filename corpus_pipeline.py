@@ -32,9 +32,9 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages out of the texts that also occur elsewhere; ``n_chars`` follows the text."""
-    shorter = remove_repeated_passages(docs)
+    shorter = remove_repeated_passages(docs, n_words="__n_words", n_removed="__n_removed")
     if "n_chars" in docs.columns:
-        shorter = shorter.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+        shorter = shorter.withColumn("n_chars", F.when(F.col("__n_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
     return shorter.select(docs.columns)
 
 

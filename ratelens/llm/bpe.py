@@ -246,7 +246,7 @@ def load_bpe(path: str) -> Bpe:
 
 
 def encode_documents(docs: DataFrame, bpe: Bpe, text: str = "text", out: str = "ids") -> DataFrame:
-    """Add the token ids (array<int>) of every text; null texts count as empty."""
+    """Add the token ids (array<int>) of every text, in place of any column of that name; null texts count as empty."""
     keep = [c for c in docs.columns if c != out]
     schema = docs.select(*keep, F.array(F.lit(0)).alias(out)).schema
     shared = docs.sparkSession.sparkContext.broadcast(bpe)

@@ -23,4 +23,4 @@ def training_documents(docs: DataFrame, labels: DataFrame, label: str, max_label
     known = labels.select(F.col("doc_id").alias("__id"), F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
     known = known.where(F.col("__id").isNotNull() & ~held_out(F.col("__id"))).dropDuplicates(["__id"])
     chosen = known.orderBy(F.xxhash64("__id", F.lit(7)), "__id").limit(max_labelled)
-    return docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["__id"]).select("doc_id", "text", "label")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("__id")).select("doc_id", "text", "label")

@@ -91,7 +91,7 @@ def train_ranker(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
 
 
 def add_quality(docs: DataFrame, ranker: Ranker, text: str = "text", out: str = "score") -> DataFrame:
-    """Add the score of every text; null texts count as empty."""
+    """Add the score of every text, in place of any column of that name; null texts count as empty."""
     keep = [c for c in docs.columns if c != out]
     schema = docs.select(*keep, F.lit(0.0).alias(out)).schema
 

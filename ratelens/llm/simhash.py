@@ -93,6 +93,21 @@ def near_pairs(prints: DataFrame, max_distance: int = MAX_DISTANCE, segments: in
     return table.join(probe, (table["segment"] == probe["segment"]) & (table["key"] == probe["key"]) & close).select("a", "b").distinct()
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """``docs`` without its ``text``, plus ``fingerprint``, ``component`` (a fingerprint that names the group) and ``component_id``."""
+    checkpoint_root(docs.sparkSession)
+    prints = add_fingerprints(docs, shingle_words=shingle_words).checkpoint()
+    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    links = near_pairs(nodes.select("fingerprint"), max_distance)
+    groups = connected_components(links)
+    named = nodes.join(groups, nodes["fingerprint"] == groups["node"], "left").select(
+        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
+    )
+    firsts = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    by_print = named.join(firsts, "component").select("fingerprint", "component", "component_id")
+    return prints.join(by_print, "fingerprint")
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     doc_id: str = "doc_id",
@@ -106,17 +121,8 @@ def near_duplicate_groups(
     Repeated rows stay repeated.  Rows with a null id are grouped too, but
     their id names a group only if the group has no other (then null).
     """
-    checkpoint_root(docs.sparkSession)
-    prints = add_fingerprints(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), shingle_words=shingle_words).checkpoint()
-    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    links = near_pairs(nodes.select("fingerprint"), max_distance)
-    groups = connected_components(links)
-    named = nodes.join(groups, nodes["fingerprint"] == groups["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
-    )
-    firsts = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    by_print = named.join(firsts, "component").select("fingerprint", "component_id")
-    return prints.join(by_print, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    keyed = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    return _grouped(keyed, shingle_words, max_distance).select("doc_id", "fingerprint", "component_id")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,13 +131,36 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row of each near-duplicate group: the one with the smallest id.
+def drop_near_duplicates(
+    docs: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+) -> DataFrame:
+    """One row of each near-duplicate group: the one with the smallest id, all columns unchanged.
 
-    Of repeated rows with that id one stays; rows without an id stay, since
-    nothing tells them apart from the group's first.
+    A row without an id stays only if no row of its group has one.  If several
+    rows of a group have the smallest id, one of them stays; which of those
+    with equal texts it is does not matter to their texts.
     """
-    groups = near_duplicate_groups(docs, doc_id, text)
-    gone = groups.where("doc_id != component_id").select(F.col("doc_id").alias("__gone")).distinct()
-    kept = docs.join(gone, docs[doc_id] == gone["__gone"], "left_anti")
-    return kept
+    keyed = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
+    rows = _grouped(keyed, shingle_words, max_distance).select("doc_id", "text_hash", "component", "component_id").checkpoint()
+    is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    firsts = rows.where(is_first)
+    ties = firsts.groupBy("component").agg(F.count(F.lit(1)).alias("n"), F.min("text_hash").alias("least")).where("n > 1").checkpoint()
+    gone = rows.where(~is_first).select("doc_id", "text_hash")
+    if ties.isEmpty():
+        return _matching(docs, gone, doc_id, text, "left_anti")
+    tied = firsts.join(ties, "component")
+    gone = gone.union(tied.select("doc_id", "text_hash"))
+    chosen = tied.where("text_hash = least").select("doc_id", "text_hash", "component").distinct()
+    one_each = _matching(docs, chosen, doc_id, text, "inner").dropDuplicates(["__component"]).select(docs.columns)
+    return _matching(docs, gone, doc_id, text, "left_anti").union(one_each)
+
+
+def _matching(docs: DataFrame, keys: DataFrame, doc_id: str, text: str, how: str) -> DataFrame:
+    """Join on id and text, nulls included; the id alone does not tell apart rows that repeat it."""
+    keys = keys.withColumnsRenamed({c: f"__{c}" for c in keys.columns})
+    same = docs[doc_id].eqNullSafe(keys["__doc_id"]) & (F.xxhash64(docs[text]) == keys["__text_hash"])
+    return docs.join(keys, same, how)

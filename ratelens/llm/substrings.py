@@ -203,30 +203,33 @@ def _cut(texts: pa.Array, ranges: pa.Array, window: int) -> tuple[pa.Array, np.n
     return binary_array(words.data[keep], kept_bounds), counts, removed
 
 
-def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
-    """All rows of ``docs`` with repeated passages cut out of the text, plus ``n_words`` and ``n_removed``.
+def remove_repeated_passages(
+    docs: DataFrame, text: str = "text", window: int = WINDOW_WORDS, n_words: str = "n_words", n_removed: str = "n_removed"
+) -> DataFrame:
+    """All rows of ``docs`` with repeated passages cut out of the text, plus two counts: ``n_words`` and ``n_removed``.
 
     A word goes together with the white space behind it; everything else
     stays as it was.  ``n_words`` counts the words before.  Null texts have no
     words and stay null, and so does every other column.  Rows repeated in the
     table are copies of each other: with ``window`` words or more they lose
-    all of them.  Columns of the input named like the two counts are replaced.
+    all of them.  Columns of the input named like the two counts are replaced;
+    the last two arguments give the counts other names.
     """
-    keep = [c for c in docs.columns if c not in ("n_words", "n_removed")]
+    keep = [c for c in docs.columns if c not in (n_words, n_removed)]
     keyed = docs.select(*keep).withColumn("__row", F.xxhash64(*[F.col(c) for c, kind in docs.select(*keep).dtypes if not kind.startswith("map")]))
     # Rows that are equal throughout share a key; their repeated windows are the same.
     found = repeated_windows(keyed.select(F.col("__row").alias("row_key"), F.col(text).alias("text")), window)
     ranges = found.groupBy(F.col("row_key").alias("__key")).agg(F.collect_set(F.struct("first", "n")).alias("__ranges"))
     joined = keyed.join(ranges, keyed["__row"] == ranges["__key"], "left").drop("__row", "__key")
-    schema = docs.select(*keep, F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed")).schema
+    schema = docs.select(*keep, F.lit(0).cast("long").alias(n_words), F.lit(0).cast("long").alias(n_removed)).schema
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, text):
             texts = part[text]
-            shorter, n_words, n_removed = _cut(texts, part["__ranges"], window)
+            shorter, before, removed = _cut(texts, part["__ranges"], window)
             shorter = pc.if_else(texts.is_null(), None, shorter.cast(pa.large_string())).cast(texts.type)
             columns = [shorter if c == text else part[c] for c in keep]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(n_words), pa.array(n_removed)], [*keep, "n_words", "n_removed"])
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(before), pa.array(removed)], [*keep, n_words, n_removed])
 
     return joined.mapInArrow(cut, schema)
 

@@ -83,6 +83,16 @@ def test_near_duplicate_groups_match_all_pairs(docs, empty):
     assert kept == set(group.values())
 
 
+def test_one_row_of_each_group_stays(spark):
+    one, other = "a text that is here twice and once more", "something else altogether under the same number"
+    rows = [(5, one, "x"), (5, one, "y"), (7, one, "x"), (7, other, "z"), (None, other, "x"), (None, "alone without a number", "x"), (9, None, "x"), (9, "", "x")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, component string")
+    kept = simhash.drop_near_duplicates(table)
+    assert kept.columns == table.columns
+    got = sorted(((row["doc_id"], row["text"] or None) for row in kept.collect()), key=str)
+    assert got == sorted([(5, one), (7, other), (None, "alone without a number"), (9, None)], key=str)
+
+
 def test_near_pairs_find_all_distances(spark):
     rng = random.Random(5)
     values = [rng.getrandbits(64) for _ in range(40)]
@@ -221,11 +231,52 @@ def test_inserted_characters_stay_close():
     assert toxicity.plain_word("St*up.id!!") == "stupid"
 
 
-def test_stages_accept_odd_documents(spark, docs, tmp_path):
-    corpus_pipeline = pytest.importorskip("corpus_pipeline")
-    folder = str(tmp_path)
-    docs.drop("row_key").write.parquet(f"{folder}/documents.parquet")
+def _pipeline_tables(spark, folder, docs):
+    docs.write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([(3, 1, 0), (5, 0, 1)], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
     spark.createDataFrame([(1, "nothing like this is anywhere in the documents")], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
-    result = corpus_pipeline.run(spark, folder)
+
+
+def test_stages_accept_odd_documents(spark, docs, tmp_path):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    _pipeline_tables(spark, str(tmp_path), docs.drop("row_key"))
+    result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.columns == ["doc_id", "text", "source", "ids"]
+
+
+CLASHING = ["label", "quality", "score", "fingerprint", "component", "component_id", "n_words", "n_removed", "row_key", "item_id", "shard", "slot", "key"]
+
+
+def test_stages_keep_columns_that_share_a_name_with_their_own(spark, docs, tmp_path):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    named = docs.select("doc_id", "text", *[F.concat(F.lit(c), F.col("doc_id")).alias(c) for c in CLASHING])
+    _pipeline_tables(spark, str(tmp_path), named.union(named))
+    result = corpus_pipeline.run(spark, str(tmp_path))
+    assert result.columns == ["doc_id", "text", *CLASHING, "ids"]
+    rows = result.collect()
+    assert len({row["doc_id"] for row in rows}) == len(rows) > 5
+    assert all(row[c] == f"{c}{row['doc_id']}" for row in rows for c in CLASHING)
+
+
+def test_operators_take_repeated_rows_and_clashing_names(spark, docs):
+    named = docs.select("doc_id", "text", *[F.lit("own").alias(c) for c in CLASHING])
+    twice = named.union(named)
+    n, path = len(texts()), tokenizer_path("byte_bpe_50k.json")
+    groups = simhash.near_duplicate_groups(twice)
+    assert groups.count() == 2 * n and groups.distinct().count() == n
+    labels = spark.createDataFrame([(i, i % 2, i % 2) for i in range(n)], "doc_id long, quality int, toxic int")
+    scored = quality.add_quality(twice, quality.train_ranker(twice, labels))
+    assert scored.where("score BETWEEN 0 AND 1 AND label = 'own'").count() == 2 * n
+    assert toxicity.add_toxicity(twice, toxicity.train_scorer(twice, labels)).where("score BETWEEN 0 AND 1").count() == 2 * n
+    assert minhash.compare_with_next(twice).count() == 2 * n
+    assert bpe.round_trip_digests(twice, bpe.load_bpe(tokenizer_path("word_bpe_49k.json"))).distinct().count() == n
+    cut = by_id(substrings.remove_repeated_passages(twice))
+    assert all(row["n_removed"] == (row["n_words"] if row["n_words"] >= 35 else 0) for row in cut.values())
+    item = spark.createDataFrame([(1, "one two three")], "item_id long, text string")
+    assert contamination.find_benchmark_items(twice, item).count() == 2
+    folder = new_run_dir(spark, "test-shards")
+    sharding.write_shards(twice, folder, shards=3)
+    assert spark.read.parquet(folder).where("label = 'own'").count() == 2 * n
+    folder = new_run_dir(spark, "test-tokens")
+    token_store.write_tokens(twice, folder, byte_tokens.load_byte_tokenizer(path))
+    assert token_store.token_digests(spark, folder).count() == 2 * n
