@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,18 +13,22 @@ def pivot_avg(df: DataFrame, index: str, column: str, value: str, labels: Sequen
     return df.groupBy(index).pivot(column, list(labels)).agg(F.avg(value))
 
 
-def pivot_unique(df: DataFrame, index: str, column: str, value: str, labels: Sequence[str]) -> DataFrame:
-    """Long to wide without aggregating: a duplicate (index, column) cell raises an error."""
-    checked = df.groupBy(index, column).agg(
-        F.count(F.lit(1)).alias("_n"), F.first(value, ignorenulls=True).alias(value)
-    )
-    guarded = checked.withColumn(
-        value,
-        F.when(F.col("_n") == 1, F.col(value)).otherwise(
-            F.raise_error(F.concat(F.lit("duplicate cell "), F.col(index).cast("string"), F.lit(" / "), F.col(column)))
-        ),
+def pivot_unique(df: DataFrame, index: Sequence[str], column: str, value: str, labels: Sequence[str]) -> DataFrame:
+    """Long to wide without aggregating: a second row for one cell fails the job.
+
+    Rows whose ``column`` is not among ``labels`` are left out.
+    """
+    def cells(label: str) -> Column:
+        return F.when(F.col(column) == label, F.struct(value))
+
+    wide = df.where(F.col(column).isin(*labels)).groupBy(*index).agg(
+        F.greatest(F.lit(0), *[F.count(cells(label)) for label in labels]).alias("_most"),
+        *[F.max(cells(label)).getField(value).alias(label) for label in labels],
     )
-    return guarded.groupBy(index).pivot(column, list(labels)).agg(F.first(value))
+    # A filter, unlike a column, is never pruned away.
+    where = F.concat_ws(", ", *[F.col(c).cast("string") for c in index])
+    repeated = F.raise_error(F.concat(F.lit("more than one value in a cell of row "), where)).cast("boolean")
+    return wide.where(F.when(F.col("_most") > 1, repeated).otherwise(F.lit(True))).drop("_most")
 
 
 def fill_missing(df: DataFrame, value: float = -1.0) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratelens.operators import metrics
+from ratelens.operators.reshape import pivot_unique
 from ratelens.sources.tables import read_table
 
 
@@ -52,6 +54,24 @@ def model_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.scorecard(_predictions(spark, folder))
 
 
+COMPARED_MODELS = ["tree", "bayes", "knn"]
+
+
+def side_by_side(predictions: DataFrame, models: list[str] = COMPARED_MODELS) -> DataFrame:
+    """One row per test row with each model's prediction and how many of them are right.
+
+    A model without a prediction has NULL; one with two for a test row fails the job.
+    """
+    wide = pivot_unique(predictions, ["pred_id", "label"], "model", "prediction", models)
+    right = [F.coalesce((F.col(m) == F.col("label")).cast("int"), F.lit(0)) for m in models]
+    return wide.withColumn("correct", sum(right[1:], right[0]))
+
+
+def predictions_side_by_side(spark: SparkSession, folder: str) -> DataFrame:
+    """The three models' predictions of every test row next to each other."""
+    return side_by_side(_predictions(spark, folder))
+
+
 # ---- reference SQL (DuckDB) ---------------------------------------------------
 
 _CODES = "(VALUES (1), (2), (3), (4)) AS v(code)"
@@ -156,3 +176,12 @@ FROM acc LEFT JOIN pr ON acc.model = pr.model
 LEFT JOIN (SELECT model, auc FROM auc WHERE curve = 'micro') mi ON acc.model = mi.model
 LEFT JOIN (SELECT model, auc FROM auc WHERE curve = 'macro') ma ON acc.model = ma.model
 """
+
+_OF_MODELS = ", ".join(f"max(CASE WHEN model = '{m}' THEN prediction END) AS {m}" for m in COMPARED_MODELS)
+PREDICTIONS_SIDE_BY_SIDE_SQL = f"""
+SELECT pred_id, label, tree, bayes, knn,
+       CAST(coalesce(CAST(tree = label AS INTEGER), 0) + coalesce(CAST(bayes = label AS INTEGER), 0)
+            + coalesce(CAST(knn = label AS INTEGER), 0) AS INTEGER) AS correct
+FROM (SELECT pred_id, label, {_OF_MODELS} FROM code_predictions
+      WHERE model IN ('tree', 'bayes', 'knn') GROUP BY pred_id, label)
+"""

@@ -8,9 +8,9 @@ from pyspark.sql import types as T
 
 from ratelens.functions import combo_key
 from ratelens.operators import relational as rel
-from ratelens.operators.reshape import complete_grid
+from ratelens.operators.reshape import complete_grid, fill_missing
 from ratelens.schema import OFFER_COLUMNS, VALID_CODES
-from ratelens.session import new_run_dir
+from ratelens.session import checkpoint_root, new_run_dir
 from ratelens.sources.csv_files import read_written_csv, write_matrix_csv
 from ratelens.sources.tables import offers
 
@@ -50,26 +50,55 @@ def grid_of(df: DataFrame, top_dates: DataFrame, codes=VALID_CODES) -> DataFrame
     return pairs.select("checkin_date", "discount_code", combo_key("checkin_date", "discount_code").alias("combo"))
 
 
-def scaled_cells_of(cells: DataFrame, grid: DataFrame, codes=VALID_CODES) -> DataFrame:
-    """Cells with a price, labelled and scaled to 0..100 over one global range."""
-    labelled = cells.where(F.col("discount_code").isin(*codes) & F.col("min_price").isNotNull()).join(
-        F.broadcast(grid), ["checkin_date", "discount_code"]
-    )
+def aggregates_of(df: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Rows per hotel, rows per check-in date and the cheapest price per (hotel, date, code), from one pass over the offers."""
+    checkpoint_root(df.sparkSession)
+    cells = df.groupBy("hotel_name", "checkin_date", "discount_code").agg(
+        F.count(F.lit(1)).alias("n"), F.min("discount_price").alias("min_price")
+    ).checkpoint()
+    hotels, dates = (cells.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum("n").alias("offer_count")) for key in ("hotel_name", "checkin_date"))
+    return hotels, dates, cells.drop("n")
+
+
+def labelled_cells_of(
+    hotel_counts: DataFrame, date_counts: DataFrame, cell_mins: DataFrame, hotels: int = TOP_HOTELS, dates: int = TOP_DATES
+) -> DataFrame:
+    """Cheapest prices of the top hotels on the top dates with their matrix label: hotel_name, combo, min_price.
+
+    ``hotel_counts`` (hotel_name, offer_count) and ``date_counts``
+    (checkin_date, offer_count) count non-NULL keys; ``cell_mins`` holds the
+    cheapest price of every (hotel_name, checkin_date, discount_code),
+    NULL keys included.
+    """
+    def top(counts: DataFrame, key: str, k: int) -> DataFrame:
+        ordering = [F.col("offer_count").desc(), F.col(key).asc()]
+        return counts.where(F.col(key).isNotNull() & (F.col("offer_count") > 0)).orderBy(*ordering).limit(k)
+
+    top_dates = top(date_counts, "checkin_date", dates)
+    cells = rel.semi_join_keys(cell_mins.where(F.col("min_price").isNotNull()), hotel_name=top(hotel_counts, "hotel_name", hotels))
+    grid = grid_of(cell_mins, top_dates)
+    return cells.join(F.broadcast(grid), ["checkin_date", "discount_code"]).select("hotel_name", "combo", "min_price")
+
+
+def scaled_cells_of(labelled: DataFrame) -> DataFrame:
+    """Labelled cells with prices scaled to 0..100 over one global range."""
     rng = rel.global_range(labelled, "min_price")
     lo, hi = rng.getField("lo"), rng.getField("hi")
     price = F.when(hi == lo, F.lit(0.0)).otherwise((F.col("min_price") - lo) / (hi - lo) * F.lit(100))
     return labelled.select("hotel_name", "combo", price.cast("double").alias("price"))
 
 
-def profile_cells_of(df: DataFrame, hotels: int = TOP_HOTELS, dates: int = TOP_DATES) -> DataFrame:
-    td = top_dates_of(df, dates)
-    top_rows = rel.semi_join_keys(df, hotel_name=top_hotels_of(df, hotels), checkin_date=td)
-    return scaled_cells_of(cells_of(top_rows), grid_of(df, td))
+def matrix_from_aggregates(
+    hotel_counts: DataFrame, date_counts: DataFrame, cell_mins: DataFrame, hotels: int = TOP_HOTELS, dates: int = TOP_DATES
+) -> DataFrame:
+    """Long matrix (hotel_name, combo, value): scaled price, or -1 where the cell is absent."""
+    cells = scaled_cells_of(labelled_cells_of(hotel_counts, date_counts, cell_mins, hotels, dates))
+    return complete_grid(cells, "hotel_name", "combo", "price", fill=-1.0)
 
 
 def matrix_of(df: DataFrame, hotels: int = TOP_HOTELS, dates: int = TOP_DATES) -> DataFrame:
-    """Long matrix (hotel_name, combo, value): scaled price, or -1 where the cell is absent."""
-    return complete_grid(profile_cells_of(df, hotels, dates), "hotel_name", "combo", "price", fill=-1.0)
+    """The long matrix of a table of offers."""
+    return matrix_from_aggregates(*aggregates_of(df), hotels, dates)
 
 
 # ---- jobs -------------------------------------------------------------------
@@ -107,15 +136,12 @@ def checkin_code_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_profile_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled cells with prices scaled to 0..100."""
-    return profile_cells_of(offers(spark, folder))
+    return scaled_cells_of(labelled_cells_of(*aggregates_of(offers(spark, folder))))
 
 
 def cell_price_range(spark: SparkSession, folder: str) -> DataFrame:
     """The price range that scales the matrix, and the number of cells."""
-    df = offers(spark, folder)
-    td = top_dates_of(df)
-    top_rows = rel.semi_join_keys(df, hotel_name=top_hotels_of(df), checkin_date=td)
-    cells = cells_of(top_rows).where(F.col("discount_code").isin(*VALID_CODES) & F.col("min_price").isNotNull())
+    cells = labelled_cells_of(*aggregates_of(offers(spark, folder)))
     return cells.agg(
         F.min("min_price").alias("min_price"), F.max("min_price").alias("max_price"), F.count(F.lit(1)).alias("cells")
     )
@@ -129,18 +155,14 @@ def price_profile_matrix(spark: SparkSession, folder: str) -> DataFrame:
     cached; the wide matrix is their pivot with -1 for absent cells, and the
     long form returned is read back from the saved file.
     """
-    df = offers(spark, folder)
-    td = top_dates_of(df)
-    top_rows = rel.semi_join_keys(df, hotel_name=top_hotels_of(df), checkin_date=td)
-    cells = cells_of(top_rows).where(F.col("discount_code").isin(*VALID_CODES) & F.col("min_price").isNotNull())
-    labelled = cells.join(F.broadcast(grid_of(df, td)), ["checkin_date", "discount_code"]).persist()
+    labelled = labelled_cells_of(*aggregates_of(offers(spark, folder))).persist()
     stats = labelled.agg(F.min("min_price").alias("lo"), F.max("min_price").alias("hi"),
                          F.sort_array(F.collect_set("combo")).alias("labels")).first()
     labels = list(stats["labels"] or [])
     lo, hi = stats["lo"], stats["hi"]
     price = F.lit(0.0) if lo == hi else (F.col("min_price") - F.lit(lo)) / F.lit(hi - lo) * F.lit(100)
     scaled = labelled.select("hotel_name", "combo", price.cast("double").alias("price"))
-    wide = scaled.groupBy("hotel_name").pivot("combo", labels).agg(F.first("price")).na.fill(-1.0)
+    wide = fill_missing(scaled.groupBy("hotel_name").pivot("combo", labels).agg(F.first("price")))
     out = new_run_dir(spark, "price_profile_matrix")
     write_matrix_csv(wide, "hotel_name", labels, out, mode="overwrite")
     labelled.unpersist()
@@ -225,23 +247,3 @@ CROSS JOIN (SELECT DISTINCT combo FROM scaled) l
 LEFT JOIN scaled s ON s.hotel_name = h.hotel_name AND s.combo = l.combo
 """
 
-
-def matrix_from_aggregates(
-    hotel_counts: DataFrame, date_counts: DataFrame, cell_mins: DataFrame,
-    hotels: int = TOP_HOTELS, dates: int = TOP_DATES,
-) -> DataFrame:
-    """The long matrix from running aggregates instead of raw rows.
-
-    ``hotel_counts`` (hotel_name, offer_count) and ``date_counts``
-    (checkin_date, offer_count) count non-NULL keys; ``cell_mins`` holds the
-    cheapest price of every (hotel_name, checkin_date, discount_code),
-    NULL keys included.
-    """
-    def top(counts: DataFrame, key: str, k: int) -> DataFrame:
-        ordering = [F.col("offer_count").desc(), F.col(key).asc()]
-        return counts.where(F.col(key).isNotNull() & (F.col("offer_count") > 0)).orderBy(*ordering).limit(k)
-
-    th, td = top(hotel_counts, "hotel_name", hotels), top(date_counts, "checkin_date", dates)
-    cells = rel.semi_join_keys(cell_mins, hotel_name=th, checkin_date=td)
-    grid = grid_of(cell_mins, td)
-    return complete_grid(scaled_cells_of(cells, grid), "hotel_name", "combo", "price", fill=-1.0)

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratelens.functions import day_diff
+from ratelens.operators.reshape import pivot_avg
 from ratelens.plans.offers import enrich
 from ratelens.schema import GROUP_KEYS
 from ratelens.sources.tables import offers
 
+STAY = ["hotel_name", "checkin_date", "days"]
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
 
@@ -33,10 +35,25 @@ def price_history_of(df: DataFrame) -> DataFrame:
 def lead_time_discounts_of(df: DataFrame) -> DataFrame:
     """Mean discount percent per lead time in days, one column per check-in weekday."""
     rows = enrich(df).dropna(subset=["day_diff", "discount_perc"])
-    table = rows.groupBy("day_diff").pivot("week_day", WEEKDAYS).agg(F.avg("discount_perc"))
+    table = pivot_avg(rows, "day_diff", "week_day", "discount_perc", WEEKDAYS)
     return table.withColumnsRenamed({day: day.lower() for day in WEEKDAYS})
 
 
+def stay_prices_of(df: DataFrame) -> DataFrame:
+    """The lowest price of every stay (hotel, check-in date, nights) on every snapshot date.
+
+    Rows without a key or a price above 0 are left out.
+    """
+    rows = df.dropna(subset=[*STAY, "snapshot_date"]).where("discount_price > 0")
+    return rows.groupBy(*STAY, "snapshot_date").agg(F.min("discount_price").alias("price"))
+
+
+def price_drops_of(prices: DataFrame) -> DataFrame:
+    """Snapshot dates on which a stay costs less than on every earlier one, from ``stay_prices_of``."""
+    earlier = Window.partitionBy(*STAY).orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, -1)
+    return prices.withColumn("previous_low", F.min("price").over(earlier)).where("price < previous_low")
+
+
 # ---- jobs -------------------------------------------------------------------
 
 def offer_price_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,6 +66,11 @@ def lead_time_discounts(spark: SparkSession, folder: str) -> DataFrame:
     return lead_time_discounts_of(offers(spark, folder))
 
 
+def price_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """Every time a stay became cheaper than on all earlier snapshot dates."""
+    return price_drops_of(stay_prices_of(offers(spark, folder)))
+
+
 # ---- reference SQL (DuckDB) ---------------------------------------------------
 
 OFFER_PRICE_HISTORY_SQL = """
@@ -76,3 +98,16 @@ FROM (SELECT CAST(checkin_date - snapshot_date AS INTEGER) AS day_diff, dayname(
       FROM hotel_offers)
 WHERE day_diff IS NOT NULL AND perc IS NOT NULL GROUP BY day_diff
 """
+
+PRICE_DROPS_SQL = """
+WITH p AS (
+  SELECT hotel_name, checkin_date, days, snapshot_date, min(discount_price) AS price FROM hotel_offers
+  WHERE hotel_name IS NOT NULL AND checkin_date IS NOT NULL AND days IS NOT NULL AND snapshot_date IS NOT NULL
+    AND discount_price > 0
+  GROUP BY ALL
+)
+SELECT a.hotel_name, a.checkin_date, a.days, a.snapshot_date, a.price, min(b.price) AS previous_low
+FROM p a JOIN p b ON a.hotel_name = b.hotel_name AND a.checkin_date = b.checkin_date AND a.days = b.days
+  AND b.snapshot_date < a.snapshot_date
+GROUP BY ALL HAVING a.price < min(b.price)
+"""

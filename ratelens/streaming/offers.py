@@ -1,4 +1,5 @@
-"""Streaming offer jobs: enrichment, per-hotel counts, cheapest cells, best offers, price matrix.
+"""Streaming offer jobs: enrichment, per-hotel counts, cheapest cells, best offers,
+price matrix, hotel groups and price drops.
 
 Sources are folders where crawl snapshots land as parquet files with the
 offers schema; late files count whatever their snapshot date, so no
@@ -13,8 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratelens.operators import relational as rel
+from ratelens.operators.reshape import matrix_vectors
+from ratelens.plans.clustering import clusters_of
 from ratelens.plans.offers import enrich
 from ratelens.plans.profiles import matrix_from_aggregates
+from ratelens.plans.trends import STAY, price_drops_of, stay_prices_of
 from ratelens.schema import GROUP_KEYS, OFFERS_SCHEMA
 from ratelens.streaming import tables
 
@@ -109,36 +113,82 @@ MATRIX_SCHEMA = "hotel_name string, combo string, value double"
 DATE_COUNTS_SCHEMA = "checkin_date date, offer_count long"
 
 
-def start_price_profile_matrix_stream(spark: SparkSession, source: str, output: str, checkpoint: str) -> StreamingQuery:
-    """Rewrite the price-profile matrix after every batch.
+def _running_aggregates(batch: DataFrame, batch_id: int, table: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Add a batch to the rows per hotel, the rows per check-in date and the cheapest price per cell of all batches."""
+    s = batch.sparkSession
+    cell = ["hotel_name", "checkin_date", "discount_code"]
+    parts = [
+        ("hotels", HOTEL_COUNTS_SCHEMA, ["hotel_name"], rel.count_by_key(batch, "hotel_name"), F.sum("offer_count").alias("offer_count")),
+        ("dates", DATE_COUNTS_SCHEMA, ["checkin_date"], rel.count_by_key(batch, "checkin_date"), F.sum("offer_count").alias("offer_count")),
+        ("cells", CELL_SCHEMA, cell, rel.min_per_group(batch, cell, "discount_price", "min_price"), F.min("min_price").alias("min_price")),
+    ]
+    out = []
+    for name, schema, keys, new, merged in parts:
+        path = f"{table}/_aggregates/{name}"
+        if not tables.is_committed(s, path, batch_id):
+            tables.commit_version(tables.latest_version(s, path, schema).unionByName(new).groupBy(*keys).agg(merged), path, batch_id)
+        out.append(tables.latest_version(s, path, schema))
+    return tuple(out)
+
+
+def _start_from_aggregates(spark: SparkSession, source: str, output: str, checkpoint: str, result) -> StreamingQuery:
+    """Rewrite ``output`` after every batch as ``result`` of the price-profile matrix of all rows so far.
 
     Top lists and the price range can change with any batch, so the matrix
-    is rebuilt, but from three small running aggregates (rows per hotel,
-    rows per check-in date, cheapest price per cell) merged batch by batch,
-    never from the raw rows seen so far.
+    is rebuilt, but from small running aggregates, never from the raw rows.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if not tables.is_committed(batch.sparkSession, output, batch_id):
+            matrix = matrix_from_aggregates(*_running_aggregates(batch, batch_id, output))
+            tables.commit_version(result(matrix), output, batch_id)
+
+    return (
+        offer_stream(spark, source).writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(write).start()
+    )
+
+
+def start_price_profile_matrix_stream(spark: SparkSession, source: str, output: str, checkpoint: str) -> StreamingQuery:
+    """Keep the price-profile matrix current."""
+    return _start_from_aggregates(spark, source, output, checkpoint, lambda matrix: matrix)
+
+
+CLUSTER_SCHEMA = "hotel_name string, cluster int"
+
+
+def start_cluster_cut_stream(spark: SparkSession, source: str, output: str, checkpoint: str) -> StreamingQuery:
+    """Keep the groups of busy hotels with similar price profiles current."""
+    def groups(matrix: DataFrame) -> DataFrame:
+        return clusters_of(matrix_vectors(matrix, "hotel_name", "combo"))[0].select("hotel_name", "cluster")
+
+    return _start_from_aggregates(spark, source, output, checkpoint, groups)
+
+
+PRICE_SCHEMA = "hotel_name string, checkin_date date, days int, snapshot_date date, price long"
+DROP_SCHEMA = f"{PRICE_SCHEMA}, previous_low long"
+
+
+def start_price_drops_stream(spark: SparkSession, source: str, output: str, checkpoint: str) -> StreamingQuery:
+    """Keep the list of price drops current: a stay cheaper than on every earlier snapshot date.
+
+    Each batch adds its lowest prices to a table of its own and works out anew
+    the drops of the stays that it touches, since late rows can add, change or
+    disprove a drop.
     """
-    aggs = f"{output}/_aggregates"
+    seen = f"{output}/_prices"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         if tables.is_committed(s, output, batch_id):
             return
-        h_prev = tables.latest_version(s, f"{aggs}/hotels", HOTEL_COUNTS_SCHEMA)
-        d_prev = tables.latest_version(s, f"{aggs}/dates", DATE_COUNTS_SCHEMA)
-        c_prev = tables.latest_version(s, f"{aggs}/cells", CELL_SCHEMA)
-        h = h_prev.unionByName(rel.count_by_key(batch, "hotel_name")).groupBy("hotel_name").agg(
-            F.sum("offer_count").cast("long").alias("offer_count"))
-        d = d_prev.unionByName(rel.count_by_key(batch, "checkin_date")).groupBy("checkin_date").agg(
-            F.sum("offer_count").cast("long").alias("offer_count"))
-        keys = ["hotel_name", "checkin_date", "discount_code"]
-        c = c_prev.unionByName(rel.min_per_group(batch, keys, "discount_price", "min_price")).groupBy(*keys).agg(
-            F.min("min_price").alias("min_price"))
-        for table, df in ((f"{aggs}/hotels", h), (f"{aggs}/dates", d), (f"{aggs}/cells", c)):
-            tables.commit_version(df, table, batch_id)
-        h = tables.latest_version(s, f"{aggs}/hotels", HOTEL_COUNTS_SCHEMA)
-        d = tables.latest_version(s, f"{aggs}/dates", DATE_COUNTS_SCHEMA)
-        c = tables.latest_version(s, f"{aggs}/cells", CELL_SCHEMA)
-        tables.commit_version(matrix_from_aggregates(h, d, c), output, batch_id)
+        new = stay_prices_of(batch).persist()
+        tables.commit_version(new, seen, batch_id)
+        touched = new.select(*STAY).distinct()
+        history = tables.all_versions(s, seen, PRICE_SCHEMA).join(touched, STAY, "left_semi")
+        drops = price_drops_of(history.groupBy(*STAY, "snapshot_date").agg(F.min("price").alias("price")))
+        current = tables.latest_version(s, output, DROP_SCHEMA)
+        tables.commit_version(tables.upsert(current, drops, STAY, drop=touched), output, batch_id)
+        new.unpersist()
 
     return (
         offer_stream(spark, source).writeStream.option("checkpointLocation", checkpoint)
