@@ -15,18 +15,24 @@ _JOINED = 64
 
 
 class ByteTokenizer:
-    """A byte-level tokenizer that encodes each different piece of text once."""
+    """A byte-level tokenizer that encodes each different piece of text once.
 
-    def __init__(self, definition: str) -> None:
-        self.definition = definition
+    With ``plain`` a text that spells out a special token gets ordinary ids for
+    it, so special ids never come from a text.
+    """
+
+    def __init__(self, definition: str, plain: bool = False) -> None:
+        self.definition, self.plain = definition, plain
 
     def __reduce__(self):
-        return ByteTokenizer, (self.definition,)
+        return ByteTokenizer, (self.definition, self.plain)
 
     @cached_property
     def _library(self) -> Tokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        return Tokenizer.from_str(self.definition)
+        library = Tokenizer.from_str(self.definition)
+        library.encode_special_tokens = self.plain
+        return library
 
     @cached_property
     def _sizes(self) -> np.ndarray:
@@ -69,6 +75,6 @@ class ByteTokenizer:
         return PieceEncoder(self.encode, keeps_spaces=True)
 
 
-def load_byte_tokenizer(path: str) -> ByteTokenizer:
+def load_byte_tokenizer(path: str, plain: bool = False) -> ByteTokenizer:
     with open(path, encoding="utf-8") as file:
-        return ByteTokenizer(file.read())
+        return ByteTokenizer(file.read(), plain)
