@@ -15,6 +15,10 @@ Repeats within one slice of the input are settled before the shuffle and only
 one of their copies travels on.  An anchor that a third of all texts share
 thus sends a row per slice, not per text.
 
+A line that many texts share, each within words of its own, gives an anchor
+whose windows all differ.  Such common anchors are counted first; their windows
+travel one by one and meet by their own hashes, so they spread over all tasks.
+
 Windows count as equal if the 64-bit hash of the anchor and 48 bits of the
 window's hash agree.
 """
@@ -37,6 +41,7 @@ SEED_WORDS = 8
 _BLOCK = 1 << 22  # window starts handled at once
 _KEEP = 6  # bytes of a window's hash that are stored
 _MAX_SEEDS = 1 << 15  # anchors compared at once
+_COMMON = 1 << 10  # rows from which the windows of an anchor are dealt out
 
 _SEED_SCHEMA = "anchor long, row_key long, first int, n int, hashes binary"
 _RANGE_SCHEMA = "row_key long, first int, n int"
@@ -79,8 +84,11 @@ def _rows(anchor, key, first, n, hashes) -> pa.RecordBatch:
     )
 
 
-def _seed_rows(row_keys: np.ndarray, texts: pa.Array, window: int) -> Iterator[pa.RecordBatch]:
-    """For each anchor the windows around it; for repeats found here, the covered starts (without hashes)."""
+def _seed_rows(row_keys: np.ndarray, texts: pa.Array, window: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """For each anchor the windows around it; for repeats found here, the covered starts (without hashes).
+
+    Each window of a ``common`` anchor (sorted) has a row and an anchor of its own.
+    """
     words = scan_words(texts)
     counts = np.diff(words.bounds)
     doc = np.repeat(np.arange(len(counts)), counts)
@@ -103,7 +111,9 @@ def _seed_rows(row_keys: np.ndarray, texts: pa.Array, window: int) -> Iterator[p
             keys = row_keys[text[at]]
             yield _rows(mix(keys.view(np.uint64) + at.astype(np.uint64)), keys, first_word[at], n, pa.nulls(len(at), pa.large_binary()))
 
-        at, n = _runs(gap | np.insert(np.diff(place) != 0, 0, True))
+        alone = _among(anchor, common)
+        anchor[alone] = mix(anchor[alone] ^ values[alone])
+        at, n = _runs(gap | alone | np.insert(np.diff(place) != 0, 0, True))
         open_rows = np.add.reduceat(~repeated | first_copy, at) > 0
         packed = values.astype("<u8").view(np.uint8).reshape(-1, 8)[np.repeat(open_rows, n), :_KEEP]
         at, n = at[open_rows], n[open_rows]
@@ -111,6 +121,30 @@ def _seed_rows(row_keys: np.ndarray, texts: pa.Array, window: int) -> Iterator[p
         yield _rows(anchor[at], row_keys[text[at]], first_word[at], n, blobs)
 
 
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are in the sorted array ``known``."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def _common_anchors(docs: DataFrame, window: int, least: int) -> np.ndarray:
+    """Anchors with ``least`` rows or more, sorted.
+
+    A slice reports only anchors that it has more than once, so an anchor that
+    is missing here has fewer than ``least`` rows and one for each slice.
+    """
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "text"):
+            for rows in _seed_rows(np.zeros(len(part), np.int64), part["text"], window, np.zeros(0, np.uint64)):
+                anchors, n = np.unique(np.asarray(rows.filter(rows["hashes"].is_valid())["anchor"]), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(anchors[n > 1]), pa.array(n[n > 1])], ["anchor", "n"])
+
+    counts = docs.select("text").mapInArrow(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    return np.sort(np.asarray(counts.where(F.col("n") >= least).select("anchor").toArrow()["anchor"]).view(np.uint64))
+
+
 class _Meeting:
     """Compares the windows that share an anchor; rows must come in order of anchors.
 
@@ -166,17 +200,25 @@ def _meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield found
 
 
-def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Ranges of word positions at which a repeated window starts: ``row_key``, ``first``, ``n``.
-
-    ``docs`` has the columns ``row_key`` (long) and ``text``.
-    """
+def _seeds(docs: DataFrame, window: int, common: int) -> DataFrame:
+    """Rows that meet by ``anchor``; anchors with ``common`` rows or more are dealt out window by window."""
+    shared = docs.sparkSession.sparkContext.broadcast(_common_anchors(docs, window, common))
 
     def seed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
-            yield from _seed_rows(np.asarray(part["row_key"]), part["text"], window)
+            yield from _seed_rows(np.asarray(part["row_key"]), part["text"], window, shared.value)
 
-    return docs.mapInArrow(seed, _SEED_SCHEMA).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_meet, _RANGE_SCHEMA)
+    return docs.mapInArrow(seed, _SEED_SCHEMA)
+
+
+def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, common: int = _COMMON) -> DataFrame:
+    """Ranges of word positions at which a repeated window starts: ``row_key``, ``first``, ``n``.
+
+    ``docs`` has the columns ``row_key`` (long) and ``text``.  ``common``, the
+    rows from which an anchor is dealt out window by window, changes only how
+    the work is spread.
+    """
+    return _seeds(docs, window, common).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_meet, _RANGE_SCHEMA)
 
 
 def _cut(texts: pa.Array, ranges: pa.Array, window: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:

@@ -63,6 +63,21 @@ def test_repeated_passages_match_counting_every_window(docs, empty):
     assert substrings.remove_repeated_passages(empty).count() == 0
 
 
+def test_a_line_in_many_texts_is_dealt_out(spark):
+    rng = random.Random(11)
+    line, passage = (" ".join(f"{kind}{i}" for i in range(n)) for kind, n in (("line", 12), ("own", 30)))
+    words = lambda: " ".join(str(rng.randrange(10**9)) for _ in range(30))
+    texts = [f"{words()} {line} {words()}" for _ in range(300)] + [f"{words()} {line} {passage}" for _ in range(3)]
+    table = spark.createDataFrame(list(enumerate(texts)), "row_key long, text string").repartition(3)
+    assert substrings._seeds(table, 35, 40).groupBy("anchor").count().agg(F.max("count")).first()[0] < 40
+
+    def places(common):
+        found = substrings.repeated_windows(table, common=common).collect()
+        return {(row["row_key"], row["first"] + i) for row in found for i in range(row["n"])}
+
+    assert places(40) == places(1 << 60) == {(key, at) for key in (300, 301, 302) for at in range(30, 38)}
+
+
 def test_near_duplicate_groups_match_all_pairs(docs, empty):
     prints = {i: simhash.fingerprint(text) & (1 << 64) - 1 for i, text in enumerate(texts())}
     group = dict.fromkeys(prints)
