@@ -18,6 +18,7 @@ from functools import cached_property
 
 import ahocorasick
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -147,15 +148,21 @@ def find_benchmark_items(
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     schema = docs.select("doc_id").schema.add("item_id", items.schema["item_id"].dataType).add("distance", "integer").add("start", "integer").add("stop", "integer")
+    found = None
+    for shared in _item_blocks(items, error_rate, block_bytes):
+        part = _search(docs, shared, schema)
+        found = part if found is None else found.union(part)
+    return found
+
+
+def _item_blocks(items: DataFrame, error_rate: float, block_bytes: int) -> Iterator[Broadcast[ItemIndex]]:
+    """All items in blocks of about ``block_bytes``, each sent to the executors; at least one block."""
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = size // block_bytes + 1
-    found = None
     for block in range(n_blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(n_blocks)) == block).select("item_id", "text").collect()
         index = ItemIndex([(row["item_id"], item) for row in rows if (item := letters(row["text"]))], error_rate)
-        part = _search(docs, docs.sparkSession.sparkContext.broadcast(index), schema)
-        found = part if found is None else found.union(part)
-    return found
+        yield items.sparkSession.sparkContext.broadcast(index)
 
 
 def _search(docs: DataFrame, shared, schema) -> DataFrame:
@@ -179,7 +186,19 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return find_benchmark_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` without a benchmark item in their text.  Rows without an id stay."""
-    found = find_benchmark_items(docs, items, doc_id).select(F.col("doc_id").alias("__found")).distinct()
-    return docs.join(found, docs[doc_id] == found["__found"], "left_anti")
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, text: str = "text", error_rate: float = ERROR_RATE, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """The rows of ``docs`` without a benchmark item in their text.  Each row is judged by its own text, whatever its id."""
+    for shared in _item_blocks(items, error_rate, block_bytes):
+        docs = _without_items(docs, shared, text)
+    return docs
+
+
+def _without_items(docs: DataFrame, shared: Broadcast[ItemIndex], text: str) -> DataFrame:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = shared.value
+        for part in text_slices(batches, text):
+            yield part.filter(pa.array([not index.search(letters(own)) for own in part[text].to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -207,6 +207,17 @@ def test_benchmark_items_are_found_with_edits(spark, docs, empty):
     assert contamination.find_benchmark_items(table, items.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("block_bytes", [contamination.BLOCK_BYTES, 60])
+def test_contaminated_rows_go_whatever_their_id(spark, block_bytes):
+    item, other = "Which of these seven rivers is the longest one?", "How many legs do eleven spiders have together?"
+    rows = [(None, f"so: {item}", 1), (None, "clean", 2), (4, f"{other} None", 3), (4, "clean too", 4), (5, None, 5), (6, item, 6)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, item_id int")
+    items = spark.createDataFrame([(1, item), (2, other)], "item_id long, text string")
+    kept = contamination.drop_contaminated(table, items, block_bytes=block_bytes)
+    assert kept.columns == table.columns
+    assert sorted(map(tuple, kept.collect()), key=lambda row: row[2]) == [rows[1], rows[3], rows[4]]
+
+
 def test_edit_distance_matches_dynamic_programming():
     rng = random.Random(1)
     for _ in range(200):
