@@ -1,9 +1,9 @@
 """Token ids in binary shards, with keyed access.
 
 A shard is one row of a Parquet table: the raw little-endian ids of
-consecutive documents, their keys in order, and an index from key to place in
-the shard.  The index is a minimal perfect hash with stored fingerprints, so
-one look finds a document.  Shards follow one another in key order, hold a few
+consecutive documents, their keys in order, and an index from key to the
+documents that have it.  The index is a minimal perfect hash with stored
+fingerprints, so one look finds them.  Shards follow one another in key order, hold a few
 megabytes, and a longer document has a shard of its own.  Ids take two bytes
 if the vocabulary allows, else four.
 """
@@ -29,19 +29,19 @@ from ratelens.sources.tables import read_table
 END_ID = 2
 _SCHEMA = (
     "part int, segment int, first_key long, last_key long, n_docs long, n_ids long, width int, "
-    "keys binary, pilots binary, fingerprints binary, offsets binary, counts binary, ids binary"
+    "keys binary, pilots binary, fingerprints binary, firsts binary, counts binary, bounds binary, ids binary"
 )
 
 
 def _shard(part: int, segment: int, keys: np.ndarray, ids: np.ndarray, bounds: np.ndarray, width: int) -> pa.RecordBatch:
-    names, first = np.unique(keys, return_index=True)
+    names, first, n = np.unique(keys, return_index=True, return_counts=True)
     pilots, prints, slots = perfect_hash.build(names)
-    offsets, counts = np.zeros(len(names), np.uint64), np.zeros(len(names), np.uint32)
-    offsets[slots], counts[slots] = bounds[first], np.diff(bounds)[first]
+    firsts, counts = np.zeros(len(names), np.uint32), np.zeros(len(names), np.uint32)
+    firsts[slots], counts[slots] = first, n
     row = (part, segment, int(keys[0]), int(keys[-1]), len(keys), len(ids), width, keys.astype("<i8").tobytes(), pilots.tobytes(),
-           prints.tobytes(), offsets.tobytes(), counts.tobytes(), ids.astype(f"<u{width}").tobytes())
+           prints.tobytes(), firsts.tobytes(), counts.tobytes(), bounds.astype("<i8").tobytes(), ids.astype(f"<u{width}").tobytes())
     names = [field.split()[0] for field in _SCHEMA.split(", ")]
-    kinds = [pa.int32()] * 2 + [pa.int64()] * 4 + [pa.int32()] + [pa.binary()] * 6
+    kinds = [pa.int32()] * 2 + [pa.int64()] * 4 + [pa.int32()] + [pa.binary()] * 7
     return pa.RecordBatch.from_arrays([pa.array([value], kind) for value, kind in zip(row, kinds, strict=True)], names)
 
 
@@ -49,8 +49,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: ByteTokenizer, end_id: i
     """Encode every text, append ``end_id`` and write all ids to a new folder in ascending order of the integer key.
 
     Null texts hold only the end id.  Rows without a key cannot be found again
-    and are refused with an error.  Rows that repeat a key are all stored; the
-    index finds the first of them (in order of their texts).
+    and are refused with an error.  Rows that repeat a key are all stored, in
+    order of their texts, and all found.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     width = 2 if max(tokenizer.vocabulary_size, end_id + 1) <= 1 << 16 else 4
@@ -74,40 +74,42 @@ class Shard:
         self.keys = np.frombuffer(row["keys"], "<i8")
         self.ids = np.frombuffer(row["ids"], f"<u{row['width']}")
         self.index = np.frombuffer(row["pilots"], np.uint32), np.frombuffer(row["fingerprints"], np.uint32)
-        self.offsets, self.counts = np.frombuffer(row["offsets"], np.uint64).astype(np.int64), np.frombuffer(row["counts"], np.uint32)
+        self.firsts, self.counts = (np.frombuffer(row[c], np.uint32).astype(np.int64) for c in ("firsts", "counts"))
+        self.bounds = np.frombuffer(row["bounds"], "<i8")
 
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each key's ids begin and how many there are; -1 and 0 for keys that are not here."""
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every document with one of the keys: its key, where its ids begin and how many there are."""
         slots = perfect_hash.find(keys, *self.index)
-        known = slots >= 0
-        return np.where(known, self.offsets[slots], -1), np.where(known, self.counts[slots], 0)
+        keys, slots = keys[slots >= 0], slots[slots >= 0]
+        rows = gather(np.arange(len(self.keys)), self.firsts[slots], self.counts[slots])
+        return np.repeat(keys, self.counts[slots]), self.bounds[rows], self.bounds[rows + 1] - self.bounds[rows]
 
 
 def fetch_tokens(keys: DataFrame, path: str) -> DataFrame:
-    """The ids (array<int>) of the documents that the only column of ``keys`` names; unknown keys are left out.
+    """The ids (array<int>) of all documents that the only column of ``keys`` names; unknown keys are left out.
 
-    Keys are sent to the shards whose key range holds them; the ranges, 16
+    Keys are sent to the shards whose key range holds them; the ranges, 24
     bytes for a few megabytes of ids, are what every task has at hand.
     """
     spark = keys.sparkSession
     shards = spark.read.parquet(path)
-    ranges = shards.select("last_key", "part", "segment").toArrow().sort_by([("part", "ascending"), ("segment", "ascending")])
-    shared = spark.sparkContext.broadcast([np.asarray(ranges[c]) for c in ("last_key", "part", "segment")])
+    ranges = shards.select("first_key", "last_key", "part", "segment").toArrow().sort_by([("part", "ascending"), ("segment", "ascending")])
+    shared = spark.sparkContext.broadcast([np.asarray(ranges[c]) for c in ("first_key", "last_key", "part", "segment")])
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, part, segment = shared.value
+        first, last, part, segment = shared.value
         for batch in batches:
             wanted = np.asarray(batch["key"])
-            at = np.searchsorted(last, wanted)
-            wanted, at = wanted[at < len(last)], at[at < len(last)]
+            low = np.searchsorted(last, wanted)
+            n = np.searchsorted(first, wanted, side="right") - low  # a repeated key can fill several shards
+            wanted, at = np.repeat(wanted, n), gather(np.arange(len(last)), low, n)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (wanted, part[at], segment[at])], ["key", "part", "segment"])
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                shard, wanted = Shard(row), np.array(row["wanted"], np.int64)
-                starts, counts = shard.find(wanted)
-                wanted, starts, counts = wanted[starts >= 0], starts[starts >= 0], counts[starts >= 0].astype(np.int64)
+                shard = Shard(row)
+                wanted, starts, counts = shard.find(np.array(row["wanted"], np.int64))
                 bounds = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
                 ids = pa.array(gather(shard.ids, starts, counts).astype(np.int32))
                 yield pa.RecordBatch.from_arrays([pa.array(wanted), pa.ListArray.from_arrays(pa.array(bounds), ids)], ["key", "ids"])
@@ -121,8 +123,7 @@ def fetch_tokens(keys: DataFrame, path: str) -> DataFrame:
 def token_digests(spark: SparkSession, path: str) -> DataFrame:
     """Every stored document, found through the index: ``doc_id``, ``start`` in the whole store, ``n_tokens`` and ``ids_crc32``.
 
-    The checksum is over the ids as little-endian 32-bit integers.  Of rows
-    that repeat a key each gives the first one's figures.
+    The checksum is over the ids as little-endian 32-bit integers.
     """
     shards = spark.read.parquet(path)
     before = F.sum("n_ids").over(Window.orderBy("part", "segment").rowsBetween(Window.unboundedPreceding, -1))
@@ -132,11 +133,11 @@ def token_digests(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 shard = Shard(row)
-                offsets, counts = shard.find(shard.keys)
+                keys, offsets, counts = shard.find(np.unique(shard.keys))
                 sums = [zlib.crc32(shard.ids[low : low + n].astype("<u4")) for low, n in zip(offsets.tolist(), counts.tolist(), strict=True)]
                 n = len(sums)
                 columns = [pa.array(np.full(n, row["part"], np.int32)), pa.array(np.full(n, row["segment"], np.int32)),
-                           pa.array(shard.keys), pa.array(offsets), pa.array(counts.astype(np.int64)), pa.array(sums, pa.int64())]
+                           pa.array(keys), pa.array(offsets), pa.array(counts), pa.array(sums, pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, ["part", "segment", "doc_id", "at", "n_tokens", "ids_crc32"])
 
     found = shards.mapInArrow(run, "part int, segment int, doc_id long, at long, n_tokens long, ids_crc32 long")

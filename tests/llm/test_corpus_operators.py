@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -148,6 +149,21 @@ def test_token_store_round_trip(spark, docs, empty):
     assert token_store.token_digests(spark, nothing).count() == 0
 
 
+def test_token_store_finds_every_row_of_a_key(spark):
+    path, long = tokenizer_path("byte_bpe_50k.json"), "again " * 800_000  # so that one key fills two shards
+    rows, folder = [(1, "a"), (4, "one text"), (4, "quite another one"), (4, long), (4, None), (9, "z")], new_run_dir(spark, "test-tokens")
+    token_store.write_tokens(spark.createDataFrame(rows, "doc_id long, text string"), folder, byte_tokens.load_byte_tokenizer(path))
+    library = Tokenizer.from_file(path)
+    wanted = [(key, library.encode(text or "", add_special_tokens=False).ids + [2]) for key, text in sorted(rows, key=lambda row: (row[0], row[1] or ""))]
+    expected, start = [], 0
+    for key, ids in wanted:
+        expected.append((key, start, len(ids), zlib.crc32(np.array(ids, "<u4"))))
+        start += len(ids)
+    assert sorted(map(tuple, token_store.token_digests(spark, folder).collect())) == expected
+    found = token_store.fetch_tokens(spark.createDataFrame([(4,), (5,)], "doc_id long"), folder).collect()
+    assert sorted((row["doc_id"], row["ids"]) for row in found) == sorted(pair for pair in wanted if pair[0] == 4)
+
+
 @pytest.mark.parametrize("block", [2, 100])
 @pytest.mark.parametrize("files", [[[1, 9, 3, 9, 9, 4, 5]], [[1, 2], [4, 9, 5], [6, 9]], [[9]], [[1, 1, 1], [9, 9], [1]]])
 def test_separator_scan(spark, tmp_path, files, block):
