@@ -4,11 +4,14 @@ The merge tree is built in rounds of reciprocal nearest neighbours: every
 pair of clusters that are each other's nearest neighbour by Ward height
 merges in the same round.  Ward linkage is reducible, so this yields the
 same merges and heights as merging one closest pair at a time (Murtagh,
-1983).  Heights never drop along a root path, so sorting merges by
-(height, round) recovers the sequential step order.  After a round only
-new clusters and clusters whose neighbour merged need a new search: for
-any other cluster the new cluster is no nearer than its current
-neighbour (reducibility again).
+1983).  After a round only new clusters and clusters whose neighbour merged
+need a new search: for any other cluster the new cluster is no nearer than
+its current neighbour (reducibility again).
+
+Among equal heights the pair with the smallest ids merges first, and a
+cluster's id is its place in the order of merges, which is not known yet while
+rounds run.  So every cluster carries a key that sorts as its id will (see
+``_merged_key``), and ties follow the keys, however the work is divided.
 
 Nearest neighbours are searched on a grid.  Each cluster is projected on
 three orthonormal directions (normalised sums over three blocks of
@@ -22,9 +25,7 @@ tree, so they take O(log depth) joins whatever the tree's shape.
 
 Rounds go on while more than ``TASK_CLUSTERS`` clusters are left.  The rest,
 the top of the tree, is merged one closest pair at a time in a single task,
-where more tasks would only wait for each other.  There equal heights go to
-the pair with the smallest ids; merges of equal height from earlier rounds
-are ordered by round.
+where more tasks would only wait for each other.
 """
 
 from __future__ import annotations
@@ -68,7 +69,7 @@ def _with_projections(df: DataFrame, dim: int) -> DataFrame:
 
 
 def _nearest(seekers: DataFrame, active: DataFrame, width: float, span: float) -> tuple[DataFrame, float, list]:
-    """(id, nn, h) for each seeker's nearest other active cluster, ties to the smaller id,
+    """(id, nn, h) for each seeker's nearest other active cluster, ties to the smaller key,
     the cell width the search ended with, and the cached pieces to release once
     the result is saved."""
     offsets = F.array(*[
@@ -80,7 +81,7 @@ def _nearest(seekers: DataFrame, active: DataFrame, width: float, span: float) -
     while True:
         final = width > span
         cells = active.select(
-            F.col("id").alias("oid"), F.col("size").alias("osize"), F.col("centroid").alias("oc"),
+            F.col("id").alias("oid"), F.col("key").alias("okey"), F.col("size").alias("osize"), F.col("centroid").alias("oc"),
             *[F.floor(F.col(q) / width).alias(f"c{i}") for i, q in enumerate(_PROJ)],
         )
         probes = remaining.select("id", "size", "centroid", *_PROJ, F.explode(offsets).alias("_o")).select(
@@ -89,7 +90,7 @@ def _nearest(seekers: DataFrame, active: DataFrame, width: float, span: float) -
         )
         cand = probes.join(cells, ["c0", "c1", "c2"]).where(F.col("oid") != F.col("id"))
         h = _ward_height(F.col("size"), F.col("centroid"), F.col("osize"), F.col("oc"))
-        best = cand.groupBy("id").agg(F.min(F.struct(h.alias("h"), F.col("oid").alias("nn"))).alias("_b"))
+        best = cand.groupBy("id").agg(F.min(F.struct(h.alias("h"), "okey", F.col("oid").alias("nn"))).alias("_b"))
         best = best.select("id", F.col("_b.nn").alias("nn"), F.col("_b.h").alias("h"))
         ok = (best if final else best.where(F.col("h") <= F.lit(width))).persist()
         parts.append(ok)
@@ -110,63 +111,95 @@ def _release(cached: list) -> None:
         df.unpersist()
 
 
-def _merge_closest(sizes: np.ndarray, centroids: np.ndarray) -> list[tuple[int, int, float]]:
+def _merged_key(height: float, a: tuple, b: tuple, size: int) -> tuple:
+    """The sort key of the cluster made from those with the keys ``a`` and ``b``.
+
+    A leaf has the key (-1, id).  Merges sort by height.  Those of equal height
+    wait in a queue for their parts, and the one whose smaller part comes first
+    leaves first.  So a merge leaves in the turn of the latest of: its own
+    smaller part, and the turns of its parts of the same height.  The key holds
+    the height, the key of that turn, and the size, as a part leaves before the whole.
+    """
+    turns = [min(a, b), *(key[1:-1] for key in (a, b) if key[0] == height)]
+    return (height, *max(turns), float(size))
+
+
+def _merged_key_column(height: Column, a: Column, b: Column, size: Column) -> Column:
+    """``_merged_key`` as a column; keys are arrays."""
+    waits = [F.when(key[0] == height, F.slice(key, 2, F.size(key) - 2)) for key in (a, b)]
+    return F.concat(F.array(height), F.array_max(F.array(F.least(a, b), *waits)), F.array(size.cast("double")))
+
+
+def _merge_closest(keys: list[tuple], sizes: np.ndarray, centroids: np.ndarray) -> list[tuple[int, int, float]]:
     """Merge all clusters one closest pair at a time; merge k makes cluster n + k.
 
-    Returns the smaller and larger cluster of each merge and its height.  Equal
-    heights go to the pair with the smallest (smaller, larger) numbers.
+    Returns both clusters of each merge and its height.  Equal heights go to the
+    pair with the smallest (smaller, larger) keys; the keys of new clusters are
+    added to ``keys``.
     """
     n = len(sizes)
-    size, centre = np.zeros(2 * n - 1), np.zeros((2 * n - 1, centroids.shape[1]))
-    size[:n], centre[:n] = sizes, centroids
+    size, centre = np.zeros(2 * n - 1), np.zeros((centroids.shape[1], 2 * n - 1))
+    size[:n], centre[:, :n] = sizes, centroids.T
 
     def heights(one: int, others: np.ndarray) -> np.ndarray:
         weight = 2 * size[one] * size[others] / (size[one] + size[others])
-        return np.sqrt(weight * ((centre[others] - centre[one]) ** 2).sum(axis=1))
+        # Summed coordinate by coordinate, as the rounds do, so that equal heights stay equal.
+        return np.sqrt(weight * ((centre[:, others] - centre[:, one, None]) ** 2).sum(axis=0))
 
-    height = np.full((2 * n - 1, 2 * n - 1), np.inf)  # rows are the smaller number
+    def nearest(one: int) -> int:
+        tied = np.flatnonzero(height[one] == height[one].min())
+        return int(tied[0]) if len(tied) == 1 else min(tied.tolist(), key=keys.__getitem__)
+
+    height = np.full((2 * n - 1, 2 * n - 1), np.inf)
     for i in range(n - 1):
-        height[i, i + 1 : n] = heights(i, np.arange(i + 1, n))
-    near = height.argmin(axis=1)
-    least = height[np.arange(len(near)), near]
-    alive = np.arange(2 * n - 1) < n
-    merges, top = [], 0.0
+        height[i, i + 1 : n] = height[i + 1 : n, i] = heights(i, np.arange(i + 1, n))
+    near, least = np.zeros(2 * n - 1, np.int64), np.full(2 * n - 1, np.inf)
+    near[:n] = [nearest(i) for i in range(n)]
+    least[:n] = height[np.arange(n), near[:n]]
+    merges = []
     for new in range(n, 2 * n - 1):
-        a = int(least.argmin())
+        tied = np.flatnonzero(least == least.min()).tolist()
+        a = min(tied, key=lambda i: sorted((keys[i], keys[near[i]]))) if len(tied) > 2 else tied[0]
         b = int(near[a])
-        top = max(top, float(least[a]))  # rounding must not put a merge below its parts
+        # Rounding must not put a merge below its parts.
+        top = max(float(least[a]), keys[a][0], keys[b][0])
         merges.append((a, b, top))
         size[new] = size[a] + size[b]
-        centre[new] = (size[a] * centre[a] + size[b] * centre[b]) / size[new]
-        alive[[a, b]] = False
+        keys.append(_merged_key(top, keys[a], keys[b], int(size[new])))
+        centre[:, new] = (size[a] * centre[:, a] + size[b] * centre[:, b]) / size[new]
         height[[a, b]], height[:, [a, b]], least[[a, b]] = np.inf, np.inf, np.inf
-        rest = np.flatnonzero(alive)
-        height[rest, new] = heights(new, rest)
-        lost = rest[(near[rest] == a) | (near[rest] == b)]
-        near[lost] = height[lost].argmin(axis=1)
-        closer = rest[height[rest, new] < height[rest, near[rest]]]
-        near[closer] = new
+        rest = np.flatnonzero(np.isfinite(least))
+        if not len(rest):
+            break
+        height[rest, new] = height[new, rest] = heights(new, rest)
+        for i in rest[(near[rest] == a) | (near[rest] == b)].tolist():
+            near[i] = nearest(i)
+        for i in rest[height[rest, new] <= height[rest, near[rest]]].tolist():
+            if (height[i, new], keys[new]) < (height[i, near[i]], keys[near[i]]):
+                near[i] = new
+        near[new] = nearest(new)
+        rest = np.append(rest, new)
         least[rest] = height[rest, near[rest]]
-        alive[new] = True
     return merges
 
 
-def _finish(active: DataFrame, n: int, rnd: int) -> DataFrame:
+def _finish(active: DataFrame, n: int) -> DataFrame:
     """All merges of the clusters that are left, found in one task."""
 
     def merge(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("id")
         ids, sizes, firsts = (frame[c].tolist() for c in ("id", "size", "first"))
+        keys = [tuple(key) for key in frame["key"]]
+        merges = _merge_closest(keys, np.array(sizes, float), np.stack(frame["centroid"].tolist()))
         rows = []
-        for k, (a, b, height) in enumerate(_merge_closest(np.array(sizes, float), np.stack(frame["centroid"].tolist()))):
+        for (a, b, height), key in zip(merges, keys[len(ids) :], strict=True):
             sizes.append(sizes[a] + sizes[b])
             firsts.append(min(firsts[a], firsts[b]))
             ids.append(sizes[-1] * n + firsts[-1])
-            rows.append((rnd + k, ids[a], ids[b], height, sizes[-1], ids[-1]))
-        return pd.DataFrame(rows, columns=["round", "a", "b", "height", "size", "new_id"])
+            rows.append((key, ids[a], ids[b], height, sizes[-1], ids[-1]))
+        return pd.DataFrame(rows, columns=["key", "a", "b", "height", "size", "new_id"])
 
-    schema = "round long, a long, b long, height double, size long, new_id long"
-    return active.select("id", "size", "first", "centroid").groupBy().applyInPandas(merge, schema)
+    schema = "key array<double>, a long, b long, height double, size long, new_id long"
+    return active.select("id", "key", "size", "first", "centroid").groupBy().applyInPandas(merge, schema)
 
 
 def _merge_rounds(active: DataFrame, n: int, dim: int, stop: int) -> tuple[list[DataFrame], DataFrame]:
@@ -186,11 +219,14 @@ def _merge_rounds(active: DataFrame, n: int, dim: int, stop: int) -> tuple[list[
         pairs = pairs.where(F.col("a.id") < F.col("b.id")).select(
             F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.col("a.h").alias("height")
         )
-        info = active.select("id", "size", "first", "centroid")
+        info = active.select("id", "key", "size", "first", "centroid")
         merged = (
-            pairs.join(info.toDF("a", "na", "fa", "ca"), "a").join(info.toDF("b", "nb", "fb", "cb"), "b")
+            pairs.join(info.toDF("a", "ka", "na", "fa", "ca"), "a").join(info.toDF("b", "kb", "nb", "fb", "cb"), "b")
+            .withColumn("height", F.greatest("height", F.col("ka")[0], F.col("kb")[0]))
             .select(
-                "a", "b", "height", (F.col("na") + F.col("nb")).alias("size"), F.least("fa", "fb").alias("first"),
+                "a", "b", "height",
+                _merged_key_column(F.col("height"), F.col("ka"), F.col("kb"), F.col("na") + F.col("nb")).alias("key"),
+                (F.col("na") + F.col("nb")).alias("size"), F.least("fa", "fb").alias("first"),
                 F.zip_with(
                     "ca", "cb",
                     lambda x, y: (x * F.col("na") + y * F.col("nb")) / (F.col("na") + F.col("nb")),
@@ -200,9 +236,9 @@ def _merge_rounds(active: DataFrame, n: int, dim: int, stop: int) -> tuple[list[
             .checkpoint()
         )
         left -= merged.count()
-        merges.append(merged.select(F.lit(len(merges)).cast("long").alias("round"), "a", "b", "height", "size", "new_id"))
+        merges.append(merged.select("key", "a", "b", "height", "size", "new_id"))
         gone = merged.select(F.explode(F.array("a", "b")).alias("id"))
-        fresh = _with_projections(merged.select(F.col("new_id").alias("id"), "size", "first", "centroid"), dim)
+        fresh = _with_projections(merged.select(F.col("new_id").alias("id"), "key", "size", "first", "centroid"), dim)
         active = active.join(gone, "id", "left_anti").unionByName(fresh).checkpoint()
         if left <= stop:
             return merges, active
@@ -235,15 +271,15 @@ def ward_linkage(
     # A cluster's working id is unique for its (size, smallest leaf): clusters
     # sharing a smallest leaf are nested and differ in size.
     start = leaves.select(
-        "id", F.lit(1).cast("long").alias("size"), F.col("id").alias("first"),
+        "id", F.array(F.lit(-1.0), F.col("id").cast("double")).alias("key"), F.lit(1).cast("long").alias("size"), F.col("id").alias("first"),
         F.col(vector).cast("array<double>").alias("centroid"),
     )
     merges, active = _merge_rounds(_with_projections(start, dim), n, dim, max(task_clusters, 1))
-    merges.append(_finish(active, n, len(merges)))
+    merges.append(_finish(active, n))
     allm = merges[0]
     for m in merges[1:]:
         allm = allm.unionByName(m)
-    ordered = number_rows(allm, ["height", "round", "new_id"], out="step").checkpoint(eager=True)
+    ordered = number_rows(allm, ["key"], out="step").checkpoint(eager=True)
     final_id = ordered.select(F.col("new_id").alias("tid"), (F.col("step") + F.lit(n)).alias("fid"))
 
     def relabel(col: str) -> Column:

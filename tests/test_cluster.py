@@ -17,7 +17,7 @@ def naive_ward(points):
             for b in ids[i + 1:]:
                 na, ca = act[a]
                 nb, cb = act[b]
-                h = np.sqrt(2 * na * nb / (na + nb)) * np.linalg.norm(ca - cb)
+                h = np.sqrt(2 * na * nb / (na + nb) * sum((ca - cb) ** 2))
                 if best is None or (h, a, b) < best:
                     best = (h, a, b)
         h, a, b = best
@@ -41,19 +41,37 @@ def test_four_points(spark):
     assert cut == {"a": 1, "b": 1, "c": 2, "d": 2}
 
 
-def test_equal_heights_go_to_the_smallest_pair(spark):
+@pytest.mark.parametrize("task_clusters", [cluster.TASK_CLUSTERS, 2])
+def test_equal_heights_go_to_the_smallest_pair(spark, task_clusters):
     pts = [[0.0], [0.0], [0.0], [5.0], [5.0], [100.0]]
     df = spark.createDataFrame([(f"h{i}", p) for i, p in enumerate(pts)], "hotel_name string, vector array<double>")
-    got = sorted(cluster.ward_linkage(df)[0].collect())
+    got = sorted(cluster.ward_linkage(df, task_clusters=task_clusters)[0].collect())
     assert [(r.left_id, r.right_id) for r in got] == [(a, b) for a, b, _, _ in naive_ward(pts)]
     assert [(r.left_id, r.right_id) for r in got[:3]] == [(0, 1), (2, 6), (3, 4)]
 
 
-def test_one_task_equals_naive_ward_on_a_grid_full_of_ties():
-    pts = np.array([[x, y] for x in range(5) for y in range(4)] * 2, float)
-    got = cluster._merge_closest(np.ones(len(pts)), pts)
-    exp = naive_ward(pts)
-    assert [m[:2] for m in got] == [e[:2] for e in exp]
+def pairs_by_id(merges, keys):
+    """Merges as (smaller id, larger id), with clusters numbered by their keys."""
+    ids = {key: i for i, key in enumerate(sorted(keys))}
+    made = sorted(zip(keys[len(keys) - len(merges) :], merges, strict=True))
+    return [tuple(sorted((ids[keys[a]], ids[keys[b]]))) for _, (a, b, _) in made]
+
+
+@pytest.mark.parametrize("shape", [(5, 4, 2), (7, 1, 5), (4, 4, 3), (12, 3, 1)])
+def test_one_task_equals_naive_ward_on_a_grid_full_of_ties(shape):
+    wide, high, times = shape
+    pts = np.array([[x, y] for x in range(wide) for y in range(high)] * times, float)
+    keys = [(-1.0, float(i)) for i in range(len(pts))]
+    got = cluster._merge_closest(keys, np.ones(len(pts)), pts)
+    assert pairs_by_id(got, keys) == [e[:2] for e in naive_ward(pts)]
+
+
+@pytest.mark.parametrize("task_clusters", [2, 15])
+def test_rounds_keep_the_order_of_ties(spark, task_clusters):
+    pts = [[float(x), float(y)] for x in range(4) for y in range(4)] * 2 + [[9.0, 9.0]] * 4
+    df = spark.createDataFrame([(f"h{i:02d}", p) for i, p in enumerate(pts)], "hotel_name string, vector array<double>")
+    got = sorted(cluster.ward_linkage(df, task_clusters=task_clusters)[0].collect())
+    assert [(r.left_id, r.right_id) for r in got] == [(a, b) for a, b, _, _ in naive_ward(pts)]
 
 
 @pytest.mark.parametrize("task_clusters", [cluster.TASK_CLUSTERS, 6])
