@@ -14,21 +14,11 @@ def _col(c: str | Column) -> Column:
 
 
 def day_diff(checkin: str | Column, snapshot: str | Column) -> Column:
-    """Whole days from snapshot to check-in; negative when the snapshot is later.
-
-    For dates this is ``datediff``.  For timestamps it floors the elapsed
-    seconds, since ``datediff`` counts midnights.
-    """
+    """Whole days from snapshot to check-in; negative when the snapshot is later."""
     c, s = _col(checkin), _col(snapshot)
     return F.datediff(c, s)
 
 
-def day_diff_timestamps(checkin: str | Column, snapshot: str | Column) -> Column:
-    """Elapsed whole days between two timestamps, floored."""
-    secs = F.unix_timestamp(_col(checkin)) - F.unix_timestamp(_col(snapshot))
-    return F.floor(secs / 86400).cast("int")
-
-
 def weekday_name(col: str | Column) -> Column:
     """Full English weekday name, Monday to Sunday."""
     return F.date_format(_col(col), "EEEE")

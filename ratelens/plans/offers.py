@@ -9,8 +9,8 @@ from pyspark.sql import types as T
 from ratelens.functions import day_diff, discount_diff, discount_perc, weekday_name
 from ratelens.operators import relational as rel
 from ratelens.schema import OFFER_COLUMNS, OFFERS_SCHEMA
-from ratelens.session import new_run_dir
-from ratelens.sources.csv_files import read_written_csv, write_csv
+from ratelens.session import output_dir
+from ratelens.sources.csv_files import read_written_csv, save_csv
 from ratelens.sources.tables import offers
 
 ENRICHED_SCHEMA = T.StructType(
@@ -52,18 +52,20 @@ FROM hotel_offers
 """
 
 
-def enrich_offers(spark: SparkSession, folder: str) -> DataFrame:
-    """Enrich every offer, save the result as a CSV folder and return what was saved."""
-    out = new_run_dir(spark, "enriched_offers")
-    write_csv(enrich(offers(spark, folder)), out, mode="overwrite")
-    return read_written_csv(spark, out, ENRICHED_SCHEMA)
+def enrich_offers(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Enrich every offer, save the result as CSV in place of earlier output, and return what was saved.
+
+    ``out`` is the output folder; by default all runs of a session share one
+    below the checkpoint folder.
+    """
+    saved = save_csv(enrich(offers(spark, folder)), out or output_dir(spark, "enriched_offers"))
+    return read_written_csv(spark, saved, ENRICHED_SCHEMA)
 
 
-def write_offers_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the offers as a CSV folder with a header and read them back with their schema."""
-    out = new_run_dir(spark, "offers_csv")
-    write_csv(offers(spark, folder).select(*OFFER_COLUMNS), out, mode="overwrite")
-    return read_written_csv(spark, out, OFFERS_SCHEMA)
+def write_offers_csv(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Save the offers as CSV in place of earlier output, and return what was saved; ``out`` as in ``enrich_offers``."""
+    saved = save_csv(offers(spark, folder).select(*OFFER_COLUMNS), out or output_dir(spark, "offers_csv"))
+    return read_written_csv(spark, saved, OFFERS_SCHEMA)
 
 
 WRITE_OFFERS_CSV_SQL = "SELECT * FROM hotel_offers"

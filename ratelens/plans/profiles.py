@@ -164,7 +164,7 @@ def price_profile_matrix(spark: SparkSession, folder: str) -> DataFrame:
     scaled = labelled.select("hotel_name", "combo", price.cast("double").alias("price"))
     wide = fill_missing(scaled.groupBy("hotel_name").pivot("combo", labels).agg(F.first("price")))
     out = new_run_dir(spark, "price_profile_matrix")
-    write_matrix_csv(wide, "hotel_name", labels, out, mode="overwrite")
+    write_matrix_csv(wide, "hotel_name", labels, out)
     labelled.unpersist()
     if not labels:
         return spark.createDataFrame([], "hotel_name string, combo string, value double")

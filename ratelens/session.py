@@ -29,6 +29,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def output_dir(spark: SparkSession, name: str) -> str:
+    """The folder below the checkpoint root that all runs of a job share for output they replace."""
+    return f"{checkpoint_root(spark)}/ratelens/{name}"
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A path no earlier run used, below the checkpoint root, for one job's output."""
     stamp = time.strftime("%Y%m%dT%H%M%S")

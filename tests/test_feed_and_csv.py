@@ -2,6 +2,7 @@
 
 import collections
 import datetime as dt
+import re
 
 from pyspark.sql import types as T
 
@@ -10,7 +11,7 @@ from ratelens.plans import offers as offer_jobs
 from ratelens.plans import sketches
 from ratelens.schema import OFFERS_SCHEMA
 from ratelens.sources import feed
-from ratelens.sources.csv_files import read_written_csv, write_csv
+from ratelens.sources.csv_files import read_saved_csv, read_written_csv, write_csv
 from tests import feed_reference as ref
 
 
@@ -51,6 +52,40 @@ def test_tricky_lines(spark):
     assert len(strings) == 5 and strings[3].discount_price is None
 
 
+def test_each_line_is_split_once(spark, odd):
+    plan = feed_jobs.feed_bad_lines(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(line#") <= 3  # one for plain lines, and one with its size for quoted ones
+    lines = ['a,"b,c",d', 'x"y,z', '"""q"",", ,', '",",","', "", ",", '"a""b","', 'p,"",""""']
+    table = spark.createDataFrame([(line,) for line in lines], "line string")
+    outside = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+    for row in feed.split_fields(table).collect():
+        parts = re.split(outside, row.line)
+        assert row.n_fields == len(parts)
+        assert row.fields == [(p[1:-1].replace('""', '"') if len(p) > 1 and p[0] == p[-1] == '"' else p or None) for p in parts]
+
+
+def test_landed_files_are_read_line_by_line(spark, tmp_path):
+    header = ",".join(ref.FEED_HEADER)
+    (tmp_path / "day").mkdir()
+    (tmp_path / "day" / "a.csv").write_bytes(f"{header}\r\n1,1/2/2026 0:00,2026-02-03,2,100,90,1,3,Inn,4\r\n\r\nbad\r\n".encode())
+    lines = feed.read_landed_lines(spark, f"{tmp_path}/day", str(tmp_path))
+    assert [tuple(r)[:2] for r in lines.orderBy("line_no").collect()] == [("day/a.csv", i) for i in range(1, 5)]
+    assert [r.hotel_name for r in feed_jobs.ingest(lines, f"{tmp_path}/out").collect()] == ["Inn"]
+    assert [r.line for r in feed.bad_lines(feed.typed_lines(lines)).collect()] == ["bad"]
+
+
+def test_saved_offers_replace_earlier_ones(spark, odd, tmp_path):
+    out = str(tmp_path / "saved")
+    earlier = offer_jobs.enrich_offers(spark, odd, out)
+    n = earlier.count()
+    small = f"{tmp_path}/small"
+    spark.read.parquet(f"{odd}/hotel_offers.parquet").limit(7).write.parquet(f"{small}/hotel_offers.parquet")
+    later = offer_jobs.enrich_offers(spark, small, out)
+    now = read_saved_csv(spark, out, offer_jobs.ENRICHED_SCHEMA)
+    assert sorted(map(str, now.collect())) == sorted(map(str, later.collect())) and now.count() == 7
+    assert earlier.count() == n > 7
+
+
 def test_csv_round_trip_keeps_names(spark, tmp_path):
     # Made-up names with commas, quotes, spaces, accents and an empty string.
     names = ['A, "B"', " lead", "trail ", "Café", "", None, "Zoë's"]
