@@ -67,31 +67,44 @@ def running_scan(
     group: Sequence[str] = (),
     sums: Sequence[str] = (),
     lasts: Sequence[str] = (),
+    before: Sequence[str] = (),
+    nexts: Sequence[str] = (),
     partitions: int | None = None,
 ) -> DataFrame:
     """Inclusive running sums and last non-NULL values within each group, ascending by ``order``.
 
-    Adds ``<c>_cum`` for each column in ``sums`` and ``<c>_last`` for each in
-    ``lasts``.  Rows with equal ordering keys are accumulated one by one, so
+    Adds ``<c>_cum`` for each column in ``sums``, ``<c>_last`` for each in
+    ``lasts``.  For each in ``before``, ``<c>_before`` is the last non-NULL value
+    of the rows before this one; for each in ``nexts``, ``<c>_next`` is the
+    first one from this row on.  Rows with equal ordering keys are accumulated one by one, so
     callers should make the ordering unique.
     """
     ranged = _slices(df, order, group, partitions)
     local = Window.partitionBy("__rn_slice", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    above = Window.partitionBy("__rn_slice", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    # A frame up to the last row would be read anew for every row; from the other end it only grows.
+    below = Window.partitionBy("__rn_slice", *group).orderBy(*[F.desc_nulls_last(c) for c in order]).rowsBetween(Window.unboundedPreceding, 0)
     scanned = ranged.select(
         "*",
         *[F.sum(c).over(local).alias(f"_ls_{c}") for c in sums],
         *[F.last(c, ignorenulls=True).over(local).alias(f"_ll_{c}") for c in lasts],
+        *[F.last(c, ignorenulls=True).over(above).alias(f"_lb_{c}") for c in before],
+        *[F.last(c, ignorenulls=True).over(below).alias(f"_ln_{c}") for c in nexts],
     )
+    carried = list(dict.fromkeys([*lasts, *before]))
     order_struct = F.struct(*[F.col(c) for c in order])
     per_slice = ranged.groupBy("__rn_slice", *group).agg(
         *[F.sum(c).alias(f"_t_{c}") for c in sums],
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order_struct)).alias(f"_z_{c}") for c in lasts],
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order_struct)).alias(f"_z_{c}") for c in carried],
+        *[F.min_by(F.col(c), F.when(F.col(c).isNotNull(), order_struct)).alias(f"_a_{c}") for c in nexts],
     )
     earlier = Window.partitionBy(*group).orderBy("__rn_slice").rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(*group).orderBy("__rn_slice").rowsBetween(1, Window.unboundedFollowing)
     carry = per_slice.select(
         "__rn_slice", *group,
+        *[F.first(f"_a_{c}", ignorenulls=True).over(later).alias(f"_cn_{c}") for c in nexts],
         *[F.coalesce(F.sum(f"_t_{c}").over(earlier), F.lit(0)).alias(f"_cs_{c}") for c in sums],
-        *[F.last(f"_z_{c}", ignorenulls=True).over(earlier).alias(f"_cl_{c}") for c in lasts],
+        *[F.last(f"_z_{c}", ignorenulls=True).over(earlier).alias(f"_cl_{c}") for c in carried],
     )
     joined = _join_carry(scanned, carry, group)
     outs: dict[str, Column] = {}
@@ -99,6 +112,11 @@ def running_scan(
         outs[f"{c}_cum"] = F.col(f"_ls_{c}") + F.col(f"_cs_{c}")
     for c in lasts:
         outs[f"{c}_last"] = F.coalesce(F.col(f"_ll_{c}"), F.col(f"_cl_{c}"))
+    for c in before:
+        outs[f"{c}_before"] = F.coalesce(F.col(f"_lb_{c}"), F.col(f"_cl_{c}"))
+    for c in nexts:
+        outs[f"{c}_next"] = F.coalesce(F.col(f"_ln_{c}"), F.col(f"_cn_{c}"))
     helper = ["__rn_slice", "__rn_pos"] + [f"_ls_{c}" for c in sums] + [f"_cs_{c}" for c in sums]
-    helper += [f"_ll_{c}" for c in lasts] + [f"_cl_{c}" for c in lasts]
+    helper += [f"_ll_{c}" for c in lasts] + [f"_lb_{c}" for c in before] + [f"_cl_{c}" for c in carried]
+    helper += [f"_{kind}_{c}" for c in nexts for kind in ("ln", "cn")]
     return joined.withColumns(outs).drop(*helper)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,13 +93,17 @@ class CodeReport:
     def precision_recall(self) -> DataFrame:
         return metrics.micro_precision_recall(self.predictions, by=())
 
+    @cached_property
+    def roc_curves(self) -> DataFrame:
+        return metrics.roc_curves(self.predictions, by=())
+
     @property
     def roc_points(self) -> DataFrame:
-        return metrics.roc_points(self.predictions, by=())
+        return metrics.curve_points(self.roc_curves, by=())
 
     @property
     def roc_auc(self) -> DataFrame:
-        return metrics.roc_auc(self.predictions, by=())
+        return metrics.curve_areas(self.roc_curves, by=())
 
     def save(self, path: str, tables: Sequence[str]) -> None:
         """Write the named figures and the confusion matrix as Parquet tables below ``path``."""
@@ -131,31 +136,33 @@ def _split(rows: DataFrame, seed: int, share: float) -> tuple[DataFrame, DataFra
     return s.where(~F.col("is_test")), s.where(F.col("is_test"))
 
 
-def tree_report(df: DataFrame) -> CodeReport:
-    train, test = _split(feature_rows(df), 1, 0.25)
+# The first three reports take the rows of ``feature_rows``.
+
+
+def tree_report(rows: DataFrame) -> CodeReport:
+    train, test = _split(rows, 1, 0.25)
     tree = grow_tree(train, test, FIVE)
     pred = _aligned_probs(tree.scored, tree.classes)
     imp = train.sparkSession.createDataFrame(tree.importances(), "feature string, importance double")
     return CodeReport(pred, {"feature_importance": imp})
 
 
-def bayes_report(df: DataFrame) -> CodeReport:
-    train, test = _split(feature_rows(df), 1, 0.25)
+def bayes_report(rows: DataFrame) -> CodeReport:
+    train, test = _split(rows, 1, 0.25)
     model = classify.fit_gaussian_nb(train, FIVE)
     pred = _aligned_probs(model.probabilities(model.predict(test)), model.classes)
     return CodeReport(pred)
 
 
-def knn_report(df: DataFrame) -> CodeReport:
-    rows = feature_rows(df).withColumn("_k", split_key(42, *_key(42)))
-    train, test = _split(rows, 42, 0.33)
+def knn_report(rows: DataFrame) -> CodeReport:
+    train, test = _split(rows.withColumn("_k", split_key(42, *_key(42))), 42, 0.33)
     pred = neighbors.classify_nearest(test, train, FIVE, key="_k")
     onehot = F.array(*[(F.col("prediction") == F.lit(c)).cast("double") for c in VALID_CODES])
     return CodeReport(pred.withColumn("probs", onehot))
 
 
-def hotel_tree_report(df: DataFrame) -> CodeReport:
-    rows = hotel_feature_rows(df)
+def hotel_tree_report(rows: DataFrame) -> CodeReport:
+    """As the others, from the rows of ``hotel_feature_rows``."""
     split = features.weighted_holdout(rows, _key(0, with_code=True), seed=0, train_share=0.6).checkpoint(eager=True)
     train, test = split.where(~F.col("is_test")), split.where(F.col("is_test"))
     model = classify.fit_tree(train, FOUR, max_depth=20, max_bins=32)
@@ -193,17 +200,17 @@ def discount_code_tree_report(spark: SparkSession, folder: str) -> DataFrame:
 
     Accuracy, counts per code, feature importances, ROC curves and their areas are saved beside it.
     """
-    return _delivered(tree_report(offers(spark, folder)), "tree_report", (*CURVE_TABLES, "feature_importance"))
+    return _delivered(tree_report(best_offer_features(spark, folder)), "tree_report", (*CURVE_TABLES, "feature_importance"))
 
 
 def discount_code_bayes_report(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out confusion matrix of Gaussian naive Bayes on best offers; accuracy, counts and ROC are saved beside it."""
-    return _delivered(bayes_report(offers(spark, folder)), "bayes_report", CURVE_TABLES)
+    return _delivered(bayes_report(best_offer_features(spark, folder)), "bayes_report", CURVE_TABLES)
 
 
 def discount_code_knn_report(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out confusion matrix of the nearest-neighbour classifier; accuracy, counts and ROC are saved beside it."""
-    return _delivered(knn_report(offers(spark, folder)), "knn_report", CURVE_TABLES)
+    return _delivered(knn_report(best_offer_features(spark, folder)), "knn_report", CURVE_TABLES)
 
 
 def discount_code_hotel_tree_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,12 +218,12 @@ def discount_code_hotel_tree_report(spark: SparkSession, folder: str) -> DataFra
 
     Accuracy, rates per code, precision and recall are saved beside it.
     """
-    return _delivered(hotel_tree_report(offers(spark, folder)), "hotel_tree_report", RATE_TABLES)
+    return _delivered(hotel_tree_report(hotel_feature_rows(offers(spark, folder))), "hotel_tree_report", RATE_TABLES)
 
 
 def discount_code_tree_roc(spark: SparkSession, folder: str) -> DataFrame:
     """One-vs-rest ROC curves of the unpruned tree on best offers, scored by leaf shares."""
-    return tree_report(offers(spark, folder)).roc_points
+    return tree_report(best_offer_features(spark, folder)).roc_points
 
 
 def _figures(model: str, table: DataFrame, measures: Sequence[str], item: str | None = None) -> DataFrame:
@@ -228,10 +235,11 @@ def _figures(model: str, table: DataFrame, measures: Sequence[str], item: str |
 
 def discount_code_model_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Every hold-out figure of the four discount-code classifiers, one per row."""
-    df = offers(spark, folder)
+    best = best_offer_features(spark, folder).checkpoint()
+    top = hotel_feature_rows(offers(spark, folder))
     path = new_run_dir(spark, "model_reports")
-    for model, build in (("tree", tree_report), ("bayes", bayes_report), ("knn", knn_report), ("hotel_tree", hotel_tree_report)):
-        report = build(df)
+    for model, build, rows in (("tree", tree_report, best), ("bayes", bayes_report, best), ("knn", knn_report, best), ("hotel_tree", hotel_tree_report, top)):
+        report = build(rows)
         report.predictions = report.predictions.checkpoint()
         figures = _figures(model, report.accuracy, ["accuracy"])
         if model == "hotel_tree":
@@ -271,10 +279,10 @@ def suggest_discount_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def discount_code_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out size and accuracy of the tree, Bayes and nearest-neighbour classifiers."""
-    df = offers(spark, folder)
+    rows = best_offer_features(spark, folder).checkpoint()
     parts = []
     for name, build in (("tree", tree_report), ("bayes", bayes_report), ("knn", knn_report)):
-        parts.append(build(df).accuracy.select(F.lit(name).alias("model"), "test_rows", "accuracy").checkpoint(eager=True))
+        parts.append(build(rows).accuracy.select(F.lit(name).alias("model"), "test_rows", "accuracy").checkpoint(eager=True))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
