@@ -11,8 +11,12 @@ from ratelens.sources.tables import offers
 
 
 def approx_top_hotels(spark: SparkSession, folder: str) -> DataFrame:
-    """The 150 busiest hotels with counts off by at most 0.05% of the rows."""
-    return sketches.heavy_hitters(offers(spark, folder), "hotel_name", 150, capacity=2000)
+    """The 150 busiest hotels with counts off by at most about 0.01% of the rows."""
+    return top_hotels_of(offers(spark, folder))
+
+
+def top_hotels_of(df: DataFrame) -> DataFrame:
+    return sketches.heavy_hitters(df, "hotel_name", 150)
 
 
 def approx_distinct_hotels_by_date(spark: SparkSession, folder: str) -> DataFrame:
