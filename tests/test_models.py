@@ -68,10 +68,27 @@ def test_nearest_neighbour_equals_brute_force(spark):
     got = {r.row_id: (r.neighbour_id, r.distance) for r in neighbors.classify_nearest(test, train, feats).collect()}
     exp = _brute([r.asDict() for r in test.collect()], [r.asDict() for r in train.collect()], feats)
     assert got == exp
+    for rounds in (0, 1):
+        found = neighbors.nearest_neighbour(test, train, feats, rounds=rounds)
+        assert {r.row_id: (r.neighbour_id, r.distance) for r in test.join(found, feats).collect()} == exp
     approx = neighbors.classify_nearest(test, train, feats, slack=1.1).collect()
     assert all(r.distance <= 1.1 * exp[r.row_id][1] + 1e-9 for r in approx)
 
 
+def test_outliers_meet_few_training_points(spark):
+    train = [(i, i % 40, i // 40, i % 7, i % 2) for i in range(1600)] + [(1600, 5000, 5000, 0, 1)]
+    test = [(-1, -90_000, 3, 2, 0), (-2, 70_000, 70_000, 0, 0), (-3, 20, 900, 1, 0), (-4, 3, 3, 3, 0)]
+    schema, feats = "row_id long, a int, b int, c int, label int", ["a", "b", "c"]
+    known, asked = spark.createDataFrame(train, schema), spark.createDataFrame(test, schema)
+    got = {r.row_id: (r.neighbour_id, r.distance) for r in neighbors.classify_nearest(asked, known, feats).collect()}
+    names = schema.replace(",", "").split()[::2]
+    assert got == _brute([dict(zip(names, r)) for r in test], [dict(zip(names, r)) for r in train], feats)
+    pts = known.withColumnsRenamed({f: f"_t_{f}" for f in feats})
+    cells = neighbors._candidates(asked, pts, feats, feats, 2.0, 160_000.0).groupBy(*feats).count().collect()
+    assert len(cells) == len(test) and max(r["count"] for r in cells) <= 20  # of about 800
+    assert neighbors.nearest_neighbour(asked, known.limit(0), feats).count() == 0
+
+
 def test_gaussian_probabilities_sum_to_one(spark, odd):
     probs = models.gaussian_nb_probabilities(spark, odd)
     sums = probs.groupBy("row_id").agg(F.sum("probability").alias("s")).collect()
