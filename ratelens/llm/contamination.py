@@ -110,7 +110,7 @@ class ItemIndex:
             if exact >= 0:
                 found[number] = (0, exact, exact + len(item))
                 continue
-            best, done = budget + 1, -1
+            best, done = budget + 1, -budget - 1  # letters may be missing before the first piece
             for start in sorted(starts):
                 if start <= done:
                     continue

@@ -322,3 +322,20 @@ def test_operators_take_repeated_rows_and_clashing_names(spark, docs):
     folder = new_run_dir(spark, "test-tokens")
     token_store.write_tokens(twice, folder, byte_tokens.load_byte_tokenizer(path))
     assert token_store.token_digests(spark, folder).count() == 2 * n
+
+
+def test_edited_items_are_found_wherever_they_stand():
+    """Searches against the least distance over the whole text; items and texts are made up."""
+    rng = random.Random(12)
+    letter = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    for _ in range(400):
+        item = letter(rng.randrange(13, 90))
+        index = contamination.ItemIndex([(1, item)], contamination.ERROR_RATE)
+        edited = list(item)
+        for _ in range(rng.randrange(index.budget(0) + 2)):
+            at = rng.randrange(len(edited))
+            edited[at : at + rng.randrange(2)] = rng.choice(["", "x", "yz"])
+        text = letter(rng.choice([0, 0, 1, 30])) + "".join(edited) + letter(rng.choice([0, 2, 30]))
+        distance, _ = contamination.best_end(item, text)
+        found = index.search(text)
+        assert (found[0][0] if found else None) == (distance if distance <= index.budget(0) else None)
