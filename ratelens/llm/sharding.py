@@ -44,21 +44,28 @@ def write_shards(
     stored, and ``shard``.  Rows with equal ids share a shard; so do all rows
     without an id.  Null texts have no bytes.
     """
-    keep = [F.col(c) for c in docs.columns if c not in ("shard", "slot")]
+    keep = [c for c in docs.columns if c not in ("shard", "slot")]
+    maps = {c for c, kind in docs.dtypes if kind.startswith("map")}  # rows with maps cannot be sorted, their entries can
+    row = F.struct(*[F.map_entries(c).alias(c) if c in maps else F.col(c) for c in keep])
     total = docs.agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + 8)).first()[0] or 0
-    buckets = total // (shards * bucket_bytes) + 1
+    buckets = total // (shards * bucket_bytes) + 1  # of each shard
+    draw = F.pmod(F.xxhash64(F.lit(seed + 1), doc_id, text), F.lit(buckets))
     placed = docs.select(
-        F.struct(F.xxhash64(doc_id, F.lit(seed)).alias("draw"), F.struct(*keep).alias("row")).alias("record"),
-        shard_of(F.col(doc_id), shards, seed).alias("shard"),
-        F.pmod(F.xxhash64(F.lit(seed + 1), doc_id, text), F.lit(buckets)).cast("int").alias("bucket"),
+        F.struct(F.xxhash64(doc_id, F.lit(seed)).alias("draw"), row.alias("row")).alias("record"),
+        (shard_of(F.col(doc_id), shards, seed) * F.lit(buckets) + draw).cast("int").alias("bucket"),
     )
-    sizes = placed.groupBy("shard", "bucket").agg(F.count(F.lit(1)).alias("n"))
-    before = F.sum("n").over(Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1))
-    offsets = sizes.select("shard", "bucket", F.coalesce(before, F.lit(0)).alias("before"))
-    # Sorting first makes a bucket's shuffle repeatable if its task has to run again.
-    gathered = placed.repartition("shard", "bucket").groupBy("shard", "bucket").agg(F.collect_list("record").alias("records"))
-    shuffled = gathered.join(offsets, ["shard", "bucket"]).select("shard", "before", F.posexplode(F.shuffle(F.array_sort("records"), seed)).alias("place", "record"))
-    rows = shuffled.select("record.row.*", (F.col("before") + F.col("place")).alias("slot"), "shard")
+    shard = F.floor(F.col("bucket") / buckets).cast("int").alias("shard")
+    sizes = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy(shard).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("bucket", F.coalesce(before, F.lit(0)).alias("before"))
+    # A task holds one bucket.  Sorting first makes its shuffle repeatable if the task has to run again.
+    gathered = placed.repartitionById(shards * buckets, "bucket").groupBy("bucket").agg(F.collect_list("record").alias("records"))
+    # The offsets are a number for every ``bucket_bytes`` of text.
+    shuffled = gathered.join(F.broadcast(offsets), "bucket").select(
+        shard, "before", F.posexplode(F.shuffle(F.array_sort("records"), seed)).alias("place", "record")
+    )
+    columns = [F.map_from_entries(f"record.row.{c}").alias(c) if c in maps else F.col(f"record.row.{c}") for c in keep]
+    rows = shuffled.select(*columns, (F.col("before") + F.col("place")).alias("slot"), "shard")
     rows.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 

@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelens.llm.batches import binary_array, mix, raw_text, rolling, scan_words, text_slices
+from ratelens.session import checkpoint_root
 from ratelens.sources.tables import read_table
 
 WINDOW_WORDS = 35
@@ -42,6 +43,7 @@ _BLOCK = 1 << 22  # window starts handled at once
 _KEEP = 6  # bytes of a window's hash that are stored
 _MAX_SEEDS = 1 << 15  # anchors compared at once
 _COMMON = 1 << 10  # rows from which the windows of an anchor are dealt out
+_MAX_COMMON = 1 << 22  # anchors treated so; in larger corpora they need more rows
 
 _SEED_SCHEMA = "anchor long, row_key long, first int, n int, hashes binary"
 _RANGE_SCHEMA = "row_key long, first int, n int"
@@ -131,6 +133,9 @@ def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
 def _common_anchors(docs: DataFrame, window: int, least: int) -> np.ndarray:
     """Anchors with ``least`` rows or more, sorted.
 
+    With n such rows in all, an anchor needs at least n / ``_MAX_COMMON`` of
+    them.  So the list stays below 32 MB however large the corpus is.
+
     A slice reports only anchors that it has more than once, so an anchor that
     is missing here has fewer than ``least`` rows and one for each slice.
     """
@@ -142,7 +147,9 @@ def _common_anchors(docs: DataFrame, window: int, least: int) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays([pa.array(anchors[n > 1]), pa.array(n[n > 1])], ["anchor", "n"])
 
     counts = docs.select("text").mapInArrow(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
-    return np.sort(np.asarray(counts.where(F.col("n") >= least).select("anchor").toArrow()["anchor"]).view(np.uint64))
+    common = counts.where(F.col("n") >= least).checkpoint()
+    share = (common.agg(F.sum("n")).first()[0] or 0) // _MAX_COMMON + 1
+    return np.sort(np.asarray(common.where(F.col("n") >= share).select("anchor").toArrow()["anchor"]).view(np.uint64))
 
 
 class _Meeting:
@@ -202,6 +209,7 @@ def _meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _seeds(docs: DataFrame, window: int, common: int) -> DataFrame:
     """Rows that meet by ``anchor``; anchors with ``common`` rows or more are dealt out window by window."""
+    checkpoint_root(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(_common_anchors(docs, window, common))
 
     def seed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

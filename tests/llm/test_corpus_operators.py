@@ -64,7 +64,7 @@ def test_repeated_passages_match_counting_every_window(docs, empty):
     assert substrings.remove_repeated_passages(empty).count() == 0
 
 
-def test_a_line_in_many_texts_is_dealt_out(spark):
+def test_a_line_in_many_texts_is_dealt_out(spark, monkeypatch):
     rng = random.Random(11)
     line, passage = (" ".join(f"{kind}{i}" for i in range(n)) for kind, n in (("line", 12), ("own", 30)))
     words = lambda: " ".join(str(rng.randrange(10**9)) for _ in range(30))
@@ -76,7 +76,10 @@ def test_a_line_in_many_texts_is_dealt_out(spark):
         found = substrings.repeated_windows(table, common=common).collect()
         return {(row["row_key"], row["first"] + i) for row in found for i in range(row["n"])}
 
-    assert places(40) == places(1 << 60) == {(key, at) for key in (300, 301, 302) for at in range(30, 38)}
+    expected = {(key, at) for key in (300, 301, 302) for at in range(30, 38)}
+    assert places(40) == places(1 << 60) == expected
+    monkeypatch.setattr(substrings, "_MAX_COMMON", 1)  # only anchors with more than half of all rows
+    assert len(substrings._common_anchors(table, 35, 2)) <= 1 and places(2) == expected
 
 
 def test_near_duplicate_groups_match_all_pairs(docs, empty):
@@ -164,18 +167,42 @@ def test_token_store_finds_every_row_of_a_key(spark):
     assert sorted((row["doc_id"], row["ids"]) for row in found) == sorted(pair for pair in wanted if pair[0] == 4)
 
 
-@pytest.mark.parametrize("block", [2, 100])
-@pytest.mark.parametrize("files", [[[1, 9, 3, 9, 9, 4, 5]], [[1, 2], [4, 9, 5], [6, 9]], [[9]], [[1, 1, 1], [9, 9], [1]]])
-def test_separator_scan(spark, tmp_path, files, block):
-    for number, ids in enumerate(files):
-        (tmp_path / f"part-{number}").write_bytes(np.array(ids, "<u2").tobytes())
-    tokens, expected, start = [i for ids in files for i in ids], [], 0
-    for place, token in enumerate([*tokens, 9] if tokens[-1] != 9 else tokens):
-        if token == 9:
+def _documents(tokens, separator):
+    expected, start = [], 0
+    for place, token in enumerate([*tokens, separator] if tokens and tokens[-1] != separator else tokens):
+        if token == separator:
             expected.append((len(expected), start, place - start))
             start = place + 1
-    got = token_files.document_lengths(spark, str(tmp_path), 9, block_tokens=block)
-    assert sorted(map(tuple, got.collect())) == expected
+    return expected
+
+
+@pytest.fixture(params=[None, ("7b", "2")])
+def range_bytes(spark, request):
+    """Files read whole, and in ranges of a few bytes."""
+    names = ["spark.sql.files.maxPartitionBytes", "spark.sql.execution.arrow.maxRecordsPerBatch"]
+    before = [spark.conf.get(name) for name in names]
+    for name, value in zip(names, request.param or before, strict=True):
+        spark.conf.set(name, value)
+    yield request.param
+    for name, value in zip(names, before, strict=True):
+        spark.conf.set(name, value)
+
+
+@pytest.mark.parametrize(("separator", "width"), [(9, 2), (10 + (10 << 8), 2), (9 << 8, 4)])
+def test_separator_scan(spark, tmp_path, separator, width, range_bytes):
+    rng = random.Random(separator)
+    # These ids hold the separator's bytes across their borders, and the byte at which files are cut.
+    others = [1, 10, 11, 10 << 8, 9 << 8, 9, 2570, 65535, 0]
+    ids = [i for i in others if i != separator]
+    cases = [[[1, separator, 3, separator, separator, 4, 5]], [[1, 2], [4, separator, 5], [], [6, separator]], [[separator]], [[]]]
+    cases += [[[rng.choice([separator, *ids]) for _ in range(rng.randrange(40))] for _ in range(3)] for _ in range(2)]
+    for number, files in enumerate(cases):
+        folder = tmp_path / f"case-{number}"
+        folder.mkdir()
+        for name, tokens in enumerate(files):
+            (folder / f"part-{name}").write_bytes(np.array(tokens, f"<u{width}").tobytes())
+        got = token_files.document_lengths(spark, str(folder), separator, width)
+        assert sorted(map(tuple, got.collect())) == _documents([i for tokens in files for i in tokens], separator)
 
 
 def test_fingerprints_estimate_shared_shingles(docs, empty):
@@ -207,6 +234,16 @@ def test_shards_hold_every_row_once(spark, docs, empty):
     sharding.write_shards(empty, new_run_dir(spark, "test-shards"))
 
 
+def test_every_bucket_is_shuffled_by_its_own_task(spark, docs):
+    folder = new_run_dir(spark, "test-shards")
+    mapped = docs.withColumn("extra", F.when(F.col("doc_id") % 2 == 0, F.create_map(F.lit("k"), "text")))
+    sharding.write_shards(mapped.union(mapped.withColumn("doc_id", F.lit(None).cast("long"))), folder, shards=3, bucket_bytes=3000)
+    stored = spark.read.parquet(folder)
+    assert stored.count() == 2 * len(texts()) and stored.where("doc_id IS NULL").select("shard").distinct().count() == 1
+    assert len(stored.inputFiles()) > 6  # tasks write files of their own
+    assert all(row["extra"] == (None if row["doc_id"] % 2 else {"k": row["text"]}) for row in stored.where("doc_id IS NOT NULL").collect())
+
+
 def test_benchmark_items_are_found_with_edits(spark, docs, empty):
     item = "The quick brown fox jumps over the lazy dog while seven wizards box with jolly clever quails near Zürich."
     other = "An entirely different question about the boiling point of water at high altitude in winter."
