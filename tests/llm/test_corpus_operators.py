@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ratelens.llm import bpe, byte_tokens, contamination, minhash, quality, sharding, simhash, substrings, token_files, token_store, toxicity
+from ratelens.llm.labels import training_documents
 from ratelens.session import new_run_dir
 
 SCHEMA = "doc_id long, text string, source string, row_key long"
@@ -301,6 +302,13 @@ def test_classifiers_without_labels(spark, docs, empty):
     assert quality.keep_good_documents(empty, labels.limit(0)).count() == 0
 
 
+def test_documents_with_disagreeing_labels_are_not_trained_on(spark, docs):
+    labels = spark.createDataFrame([(i, label) for i in range(12) for label in ([0, 1] if i % 2 else [1, 1, None])], "doc_id long, quality int")
+    rows = training_documents(docs, labels, "quality").collect()
+    assert {row["doc_id"]: row["label"] for row in rows} == {i: 1 for i in range(0, 12, 2) if zlib.crc32(str(i).encode()) % 3 != 1}
+    assert len(rows) == len({row["doc_id"] for row in rows})
+
+
 def test_inserted_characters_stay_close():
     # Insults here are test input.
     near = toxicity.kernel(["idxiot", "window"], ["idiot"])
