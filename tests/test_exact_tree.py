@@ -1,8 +1,10 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ratelens.operators import exact_tree
 from ratelens.operators.exact_tree import grow_tree
 from ratelens.operators.sketches import heavy_hitters
 
@@ -33,6 +35,29 @@ def test_growing_on_the_cluster_or_in_a_task_is_the_same(spark, task_points):
     assert trees[0].gains == pytest.approx(trees[1].gains)
 
 
+def test_all_nodes_of_a_level_are_split_together(monkeypatch):
+    calls, split = [], exact_tree._split_nodes
+    monkeypatch.setattr(exact_tree, "_split_nodes", lambda *args: calls.append(1) or split(*args))
+    rng = np.random.default_rng(3)
+    x, counts = np.arange(5000.0)[:, None], np.eye(2)[rng.integers(0, 2, 5000)]
+    leaf, _ = exact_tree._subtree(x, counts, 30)
+    leaves = (1 / leaf.sum(axis=1)).sum()
+    assert len(calls) <= 30 and leaves > 300
+
+
+def test_points_of_a_large_node_are_not_gathered_in_one_task(spark):
+    points = spark.range(1000).selectExpr("id AS x", "id % 2 AS n_0", "1 - id % 2 AS n_1", "1L AS node")
+    splits = spark.createDataFrame([(1, 0, 499.5, 1.0)], "node long, feature int, threshold double, gain double")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables of unknown size
+    try:
+        halves = exact_tree._descend(points, splits, ["x"], ["n_0", "n_1"])
+        assert "hashpartitioning" not in halves._jdf.queryExecution().executedPlan().toString()
+        assert {r["node"]: r["count"] for r in halves.groupBy("node").count().collect()} == {2: 500, 3: 500}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_heavy_hitters_on_flat_and_skewed_data(spark):
     flat = spark.range(100_000).select((F.col("id") % 5000).cast("string").alias("h"))
     got = heavy_hitters(flat, "h", 150).collect()
