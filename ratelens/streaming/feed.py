@@ -18,19 +18,19 @@ BAD_LINE_SCHEMA = "feed_file string, line_no int, line string"
 
 def start_ingest_offer_feed_stream(
     spark: SparkSession, source_glob: str, root: str, output: str, quarantine: str, checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Load each landed export once: valid rows to ``output``, bad lines to ``quarantine``.
 
     The file source records processed files in the checkpoint, so after a
     restart no file is loaded twice or skipped; each batch commits its rows
-    under its batch id.
+    under its batch id.  Exports are small, so a batch takes every new one
+    unless ``files_per_batch`` is given.
     """
-    files = (
-        spark.readStream.format("text").option("wholetext", "true")
-        .option("maxFilesPerTrigger", files_per_batch).load(source_glob)
-        .select(F.col("_metadata.file_path").alias("feed_file"), "value")
-    )
+    stream = spark.readStream.format("text").option("wholetext", "true")
+    if files_per_batch:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    files = stream.load(source_glob).select(F.col("_metadata.file_path").alias("feed_file"), "value")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         checked = feed.checked_lines(feed.lines_of_files(batch, root)).persist()
