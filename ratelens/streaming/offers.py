@@ -23,13 +23,10 @@ from ratelens.schema import GROUP_KEYS, OFFERS_SCHEMA
 from ratelens.streaming import tables
 
 
-def offer_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Offers as they land in ``source``, oldest files first."""
-    return (
-        spark.readStream.schema(OFFERS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+def offer_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """Offers as they land in ``source``, oldest files first; a batch takes every new file unless ``files_per_batch`` is given."""
+    stream = spark.readStream.schema(OFFERS_SCHEMA)
+    return (stream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else stream).parquet(source)
 
 
 def start_enrich_offers_stream(spark: SparkSession, source: str, output: str, checkpoint: str) -> StreamingQuery:
