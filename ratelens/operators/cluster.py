@@ -13,12 +13,9 @@ cluster's id is its place in the order of merges, which is not known yet while
 rounds run.  So every cluster carries a key that sorts as its id will (see
 ``_merged_key``), and ties follow the keys, however the work is divided.
 
-Nearest neighbours are searched on a grid.  Each cluster is projected on
-three orthonormal directions (normalised sums over three blocks of
-coordinates); a projection never exceeds the distance, and the Ward height
-of two clusters is at least their centroid distance.  A cluster whose best
-height found among adjacent grid cells is at most the cell width is
-therefore settled exactly; the rest retry with doubled cells.
+Nearest neighbours are searched among all pairs, block by block: a task meets
+two blocks of at most about ``BLOCK`` clusters.  Matrix products give every height
+but for rounding; the few pairs that can be the lowest are then worked out exactly.
 
 Dendrogram positions and the flat cut use pointer jumping over the merge
 tree, so they take O(log depth) joins whatever the tree's shape.
@@ -30,7 +27,6 @@ where more tasks would only wait for each other.
 
 from __future__ import annotations
 
-import itertools
 import math
 
 import numpy as np
@@ -41,74 +37,60 @@ from pyspark.sql import functions as F
 from ratelens.operators.ordering import number_rows
 
 TASK_CLUSTERS = 2_000
-_PROJ = ("q0", "q1", "q2")
+BLOCK = 2_000
+_EXACT_PAIRS = 50_000
 
 
 def _sq_dist(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, x: acc + x)
 
 
-def _ward_height(na: Column, ca: Column, nb: Column, cb: Column) -> Column:
-    return F.sqrt(F.lit(2.0) * na * nb / (na + nb) * _sq_dist(ca, cb))
+def _lowest(ids: np.ndarray, sizes: np.ndarray, centres: np.ndarray, others: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows that have another cluster among ``others``, the place of the one at the least Ward height, and that height.
 
-
-def _projections(dim: int) -> list[tuple[int, int]]:
-    blocks = min(len(_PROJ), dim)
-    bounds = [round(i * dim / blocks) for i in range(blocks + 1)]
-    return [(bounds[i], bounds[i + 1]) for i in range(blocks)]
-
-
-def _with_projections(df: DataFrame, dim: int) -> DataFrame:
-    cols = {}
-    for j, (lo, hi) in enumerate(_projections(dim)):
-        block = F.slice(F.col("centroid"), lo + 1, hi - lo)
-        cols[_PROJ[j]] = F.aggregate(block, F.lit(0.0), lambda acc, x: acc + x) / F.lit(math.sqrt(hi - lo))
-    for j in range(len(cols), len(_PROJ)):
-        cols[_PROJ[j]] = F.lit(0.0)
-    return df.withColumns(cols)
-
-
-def _nearest(seekers: DataFrame, active: DataFrame, width: float, span: float) -> tuple[DataFrame, float, list]:
-    """(id, nn, h) for each seeker's nearest other active cluster, ties to the smaller key,
-    the cell width the search ended with, and the cached pieces to release once
-    the result is saved."""
-    offsets = F.array(*[
-        F.struct(*[F.lit(o).alias(f"o{i}") for i, o in enumerate(c)])
-        for c in itertools.product((-1, 0, 1), repeat=len(_PROJ))
-    ])
-    parts = []
-    remaining = seekers
-    while True:
-        final = width > span
-        cells = active.select(
-            F.col("id").alias("oid"), F.col("key").alias("okey"), F.col("size").alias("osize"), F.col("centroid").alias("oc"),
-            *[F.floor(F.col(q) / width).alias(f"c{i}") for i, q in enumerate(_PROJ)],
-        )
-        probes = remaining.select("id", "size", "centroid", *_PROJ, F.explode(offsets).alias("_o")).select(
-            "id", "size", "centroid",
-            *[(F.floor(F.col(q) / width) + F.col(f"_o.o{i}")).alias(f"c{i}") for i, q in enumerate(_PROJ)],
-        )
-        cand = probes.join(cells, ["c0", "c1", "c2"]).where(F.col("oid") != F.col("id"))
-        h = _ward_height(F.col("size"), F.col("centroid"), F.col("osize"), F.col("oc"))
-        best = cand.groupBy("id").agg(F.min(F.struct(h.alias("h"), "okey", F.col("oid").alias("nn"))).alias("_b"))
-        best = best.select("id", F.col("_b.nn").alias("nn"), F.col("_b.h").alias("h"))
-        ok = (best if final else best.where(F.col("h") <= F.lit(width))).persist()
-        parts.append(ok)
-        if final:
-            break
-        remaining = remaining.join(ok.select("id"), "id", "left_anti")
-        if remaining.isEmpty():
-            break
-        width *= 2
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out, width, parts
-
-
-def _release(cached: list) -> None:
-    for df in cached:
-        df.unpersist()
+    On a tie the first of ``others`` wins.
+    """
+    other_ids, other_sizes, other_centres = others
+    weight = 2 * sizes[:, None] * other_sizes / (sizes[:, None] + other_sizes)
+    norms = (centres**2).sum(axis=1)[:, None] + (other_centres**2).sum(axis=1)
+    rough = weight * (norms - 2 * centres @ other_centres.T)
+    rough[ids[:, None] == other_ids] = np.inf
+    error = weight * norms * (8 * (centres.shape[1] + 8) * np.finfo(float).eps)
+    row, at = np.nonzero((rough - error <= (rough + error).min(axis=1)[:, None]) & np.isfinite(rough))
+    height = np.zeros(len(row))
+    for low in range(0, len(row), _EXACT_PAIRS):
+        part = slice(low, low + _EXACT_PAIRS)
+        squares = np.zeros(len(row[part]))
+        # Summed coordinate by coordinate, as in the last task, so that equal heights stay equal.
+        for one, other in zip(centres[row[part]].T, other_centres[at[part]].T, strict=True):
+            squares += (one - other) ** 2
+        height[part] = np.sqrt(weight[row[part], at[part]] * squares)
+    best = np.lexsort((at, height, row))
+    best = best[np.flatnonzero(np.diff(row[best], prepend=-1))]
+    return row[best], at[best], height[best]
+
+
+def _nearest(seekers: DataFrame, active: DataFrame, left: int) -> DataFrame:
+    """(id, nn, h) for each seeker's nearest other of the ``left`` active clusters, ties to the smaller key."""
+    blocks = math.ceil(left / BLOCK)
+    every, own = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))), F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
+    asked = seekers.select("id", "size", "centroid", own.alias("row"), every.alias("column"))
+    met = active.select("id", "key", "size", "centroid", own.alias("column"), every.alias("row"))
+    met = met.toDF(*met.columns)  # columns of its own, as seekers can be the same table
+
+    def search(one: pd.DataFrame, other: pd.DataFrame) -> pd.DataFrame:
+        names = ["id", "h", "okey", "nn"]
+        if one.empty or other.empty:
+            return pd.DataFrame([], columns=names)
+        keys = [tuple(key) for key in other["key"]]
+        other = other.iloc[sorted(range(len(keys)), key=keys.__getitem__)]
+        sides = [(side["id"].to_numpy(), side["size"].to_numpy(float), np.stack(side["centroid"].tolist())) for side in (one, other)]
+        row, at, height = _lowest(*sides[0], sides[1])
+        return pd.DataFrame(dict(zip(names, (sides[0][0][row], height, other["key"].iloc[at].tolist(), sides[1][0][at]), strict=True)))
+
+    pairs = asked.groupBy("row", "column").cogroup(met.groupBy("row", "column"))
+    found = pairs.applyInPandas(search, "id long, h double, okey array<double>, nn long")
+    return found.groupBy("id").agg(F.min(F.struct("h", "okey", "nn")).alias("_b")).select("id", "_b.nn", "_b.h")
 
 
 def _merged_key(height: float, a: tuple, b: tuple, size: int) -> tuple:
@@ -202,18 +184,13 @@ def _finish(active: DataFrame, n: int) -> DataFrame:
     return active.select("id", "key", "size", "first", "centroid").groupBy().applyInPandas(merge, schema)
 
 
-def _merge_rounds(active: DataFrame, n: int, dim: int, stop: int) -> tuple[list[DataFrame], DataFrame]:
+def _merge_rounds(active: DataFrame, n: int, stop: int) -> tuple[list[DataFrame], DataFrame]:
     """Merge reciprocal nearest neighbours until at most ``stop`` clusters are left: the merges and those clusters."""
     merges: list[DataFrame] = []
     left = n
     if left <= stop:
         return merges, active
-    ext = active.agg(*[(F.max(q) - F.min(q)).alias(q) for q in _PROJ]).first()
-    span = max(float(ext[q] or 0.0) for q in _PROJ)
-    width = 2.0 ** math.floor(math.log2(max(span / n ** (1.0 / 3), 1e-9))) if span > 0 else 1.0
-    found, width, cached = _nearest(active, active, width, span)
-    nn = found.checkpoint()
-    _release(cached)
+    nn = _nearest(active, active, left).checkpoint()
     while True:
         pairs = nn.alias("a").join(nn.alias("b"), (F.col("a.nn") == F.col("b.id")) & (F.col("b.nn") == F.col("a.id")))
         pairs = pairs.where(F.col("a.id") < F.col("b.id")).select(
@@ -234,21 +211,23 @@ def _merge_rounds(active: DataFrame, n: int, dim: int, stop: int) -> tuple[list[
             )
             .withColumn("new_id", F.col("size") * F.lit(n) + F.col("first"))
             .checkpoint()
+            # Estimated sizes multiply in joins and would explode over the rounds; that of a cached table is known.
+            .persist()
         )
         left -= merged.count()
         merges.append(merged.select("key", "a", "b", "height", "size", "new_id"))
         gone = merged.select(F.explode(F.array("a", "b")).alias("id"))
-        fresh = _with_projections(merged.select(F.col("new_id").alias("id"), "key", "size", "first", "centroid"), dim)
+        fresh = merged.select(F.col("new_id").alias("id"), "key", "size", "first", "centroid")
         active = active.join(gone, "id", "left_anti").unionByName(fresh).checkpoint()
         if left <= stop:
+            merged.unpersist()
             return merges, active
         stale = nn.join(gone, "id", "left_anti")
         lost = stale.join(gone.withColumnRenamed("id", "nn"), "nn", "left_semi").select("id")
         keep = stale.join(lost, "id", "left_anti")
-        seekers = active.join(lost.unionByName(fresh.select("id")), "id", "left_semi").persist()
-        found, width, cached = _nearest(seekers, active, width, span)
-        nn = keep.unionByName(found).checkpoint()
-        _release([*cached, seekers])
+        seekers = active.join(lost.unionByName(fresh.select("id")), "id", "left_semi")
+        nn = keep.unionByName(_nearest(seekers, active, left)).checkpoint()
+        merged.unpersist()
 
 
 def ward_linkage(
@@ -267,14 +246,13 @@ def ward_linkage(
     schema = "step long, left_id long, right_id long, height double, size long"
     if n < 2:
         return points.sparkSession.createDataFrame([], schema), leaves.select("id", key)
-    dim = len(leaves.select(vector).first()[0])
     # A cluster's working id is unique for its (size, smallest leaf): clusters
     # sharing a smallest leaf are nested and differ in size.
     start = leaves.select(
         "id", F.array(F.lit(-1.0), F.col("id").cast("double")).alias("key"), F.lit(1).cast("long").alias("size"), F.col("id").alias("first"),
         F.col(vector).cast("array<double>").alias("centroid"),
     )
-    merges, active = _merge_rounds(_with_projections(start, dim), n, dim, max(task_clusters, 1))
+    merges, active = _merge_rounds(start, n, max(task_clusters, 1))
     merges.append(_finish(active, n))
     allm = merges[0]
     for m in merges[1:]:

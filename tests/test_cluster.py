@@ -74,6 +74,16 @@ def test_rounds_keep_the_order_of_ties(spark, task_clusters):
     assert [(r.left_id, r.right_id) for r in got] == [(a, b) for a, b, _, _ in naive_ward(pts)]
 
 
+def test_search_between_blocks_finds_the_first_of_the_lowest():
+    rng = np.random.default_rng(4)
+    centres, sizes, ids = rng.integers(0, 3, (60, 4)) + 1e6, rng.integers(1, 3, 60).astype(float), np.arange(60)
+    row, at, height = cluster._lowest(ids, sizes, centres, (ids, sizes, centres))
+    every = np.sqrt(2 * np.outer(sizes, sizes) / np.add.outer(sizes, sizes) * ((centres[:, None] - centres) ** 2).sum(axis=2))
+    np.fill_diagonal(every, np.inf)
+    assert row.tolist() == ids.tolist()
+    assert at.tolist() == every.argmin(axis=1).tolist() and height.tolist() == every.min(axis=1).tolist()
+
+
 @pytest.mark.parametrize("task_clusters", [cluster.TASK_CLUSTERS, 6])
 def test_matches_naive_ward_and_invariants(spark, task_clusters):
     rng = np.random.default_rng(7)
