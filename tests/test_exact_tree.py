@@ -45,6 +45,14 @@ def test_all_nodes_of_a_level_are_split_together(monkeypatch):
     assert len(calls) <= 30 and leaves > 300
 
 
+def test_small_subtrees_of_all_levels_are_grown_together(spark, monkeypatch):
+    calls, grow = [], exact_tree._grow_small
+    monkeypatch.setattr(exact_tree, "_grow_small", lambda *args: calls.append(1) or grow(*args))
+    df = spark.range(60).selectExpr("id AS x", "CAST(id DIV 20 AS int) AS label")
+    scored = grow_tree(df, df, ["x"], task_points=30).scored
+    assert len(calls) == 1 and scored.where("prediction = label").count() == 60
+
+
 def test_points_of_a_large_node_are_not_gathered_in_one_task(spark):
     points = spark.range(1000).selectExpr("id AS x", "id % 2 AS n_0", "1 - id % 2 AS n_1", "1L AS node")
     splits = spark.createDataFrame([(1, 0, 499.5, 1.0)], "node long, feature int, threshold double, gain double")
