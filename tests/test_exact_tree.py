@@ -53,6 +53,14 @@ def test_small_subtrees_of_all_levels_are_grown_together(spark, monkeypatch):
     assert len(calls) == 1 and scored.where("prediction = label").count() == 60
 
 
+def test_points_are_stored_once_however_many_levels_are_grown(spark, monkeypatch):
+    df = spark.range(64).selectExpr("id DIV 8 AS a", "id % 8 AS b", "CAST((id DIV 8 + id) % 2 AS int) AS label")
+    calls, checkpoint = [], type(df).checkpoint
+    monkeypatch.setattr(type(df), "checkpoint", lambda self, *args, **kwargs: calls.append(1) or checkpoint(self, *args, **kwargs))
+    scored = grow_tree(df, df, ["a", "b"], task_points=20).scored
+    assert len(calls) == 2 and scored.where("prediction = label").count() == 64
+
+
 def test_points_of_a_large_node_are_not_gathered_in_one_task(spark):
     points = spark.range(1000).selectExpr("id AS x", "id % 2 AS n_0", "1 - id % 2 AS n_1", "1L AS node")
     splits = spark.createDataFrame([(1, 0, 499.5, 1.0)], "node long, feature int, threshold double, gain double")
