@@ -31,7 +31,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelens.operators.ordering import number_rows
@@ -70,13 +70,13 @@ def _lowest(ids: np.ndarray, sizes: np.ndarray, centres: np.ndarray, others: tup
     return row[best], at[best], height[best]
 
 
-def _nearest(seekers: DataFrame, active: DataFrame, left: int) -> DataFrame:
-    """(id, nn, h) for each seeker's nearest other of the ``left`` active clusters, ties to the smaller key."""
+def _with_nearest(active: DataFrame, seekers: DataFrame, left: int) -> DataFrame:
+    """The ``left`` active clusters, where each of the ``seekers`` has its nearest other as ``nn`` at height ``h``, ties to the smaller key."""
     blocks = math.ceil(left / BLOCK)
     every, own = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))), F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
     asked = seekers.select("id", "size", "centroid", own.alias("row"), every.alias("column"))
     met = active.select("id", "key", "size", "centroid", own.alias("column"), every.alias("row"))
-    met = met.toDF(*met.columns)  # columns of its own, as seekers can be the same table
+    met = met.toDF(*met.columns)  # columns of its own, as seekers come from the same table
 
     def search(one: pd.DataFrame, other: pd.DataFrame) -> pd.DataFrame:
         names = ["id", "h", "okey", "nn"]
@@ -89,8 +89,25 @@ def _nearest(seekers: DataFrame, active: DataFrame, left: int) -> DataFrame:
         return pd.DataFrame(dict(zip(names, (sides[0][0][row], height, other["key"].iloc[at].tolist(), sides[1][0][at]), strict=True)))
 
     pairs = asked.groupBy("row", "column").cogroup(met.groupBy("row", "column"))
-    found = pairs.applyInPandas(search, "id long, h double, okey array<double>, nn long")
-    return found.groupBy("id").agg(F.min(F.struct("h", "okey", "nn")).alias("_b")).select("id", "_b.nn", "_b.h")
+    found = pairs.applyInPandas(search, "id long, h double, okey array<double>, nn long").select("id", F.struct("h", "okey", "nn").alias("found"))
+    # Brought together by one aggregate, as a join would need more jobs in every round.
+    known = active.select("id", F.struct("key", "size", "first", "centroid", "nn", "h").alias("known"))
+    both = known.unionByName(found, allowMissingColumns=True).groupBy("id").agg(F.first("known", ignorenulls=True).alias("known"), F.min("found").alias("found"))
+    nearest = [F.coalesce(f"found.{c}", f"known.{c}").alias(c) for c in ("nn", "h")]
+    return both.select("id", "known.key", "known.size", "known.first", "known.centroid", *nearest)
+
+
+def _pair_copies(active: DataFrame) -> DataFrame:
+    """Make clusters at the same place each other's ``nn`` two by two, in the order of their keys.
+
+    They merge in this order, each new one behind the rest.  By the smallest key
+    alone all would have the same neighbour, and only one pair could merge in a round.
+    """
+    same = Window.partitionBy("centroid").orderBy("key")
+    partner = F.when(F.row_number().over(same) % 2 == 1, F.lead("id").over(same)).otherwise(F.lag("id").over(same))
+    paired = active.withColumn("partner", partner)
+    height = F.when(F.col("partner").isNotNull(), 0.0).otherwise(F.col("h"))
+    return paired.withColumns({"nn": F.coalesce("partner", "nn"), "h": height}).drop("partner")
 
 
 def _merged_key(height: float, a: tuple, b: tuple, size: int) -> tuple:
@@ -184,50 +201,46 @@ def _finish(active: DataFrame, n: int) -> DataFrame:
     return active.select("id", "key", "size", "first", "centroid").groupBy().applyInPandas(merge, schema)
 
 
+def _merge_pairs(active: DataFrame, n: int) -> DataFrame:
+    """The clusters after all that are each other's ``nn`` have merged; new ones have their parts ``a`` and ``b`` and no ``nn``."""
+    one = F.struct("id", "key", "size", "first", "centroid", "nn", "h")
+    # Only two that are each other's neighbour meet here.
+    met = active.groupBy(F.least("id", "nn"), F.greatest("id", "nn")).agg(F.min(one).alias("x"), F.max(one).alias("y"))
+    x, y = F.col("x"), F.col("y")
+    height, size, first = F.greatest(x["h"], x["key"][0], y["key"][0]), x["size"] + y["size"], F.least(x["first"], y["first"])
+    centroid = F.zip_with(x["centroid"], y["centroid"], lambda p, q: (p * x["size"] + q * y["size"]) / size)
+    new = {
+        "id": size * F.lit(n) + first, "key": _merged_key_column(height, x["key"], y["key"], size), "size": size, "first": first, "centroid": centroid,
+        "nn": F.lit(None), "h": F.lit(None), "a": x["id"], "b": y["id"], "height": height,
+    }
+    merges = x["id"] != y["id"]
+    return met.select(*[F.when(merges, value).otherwise(x[c] if c in ("id", "key", "size", "first", "centroid", "nn", "h") else None).alias(c) for c, value in new.items()])
+
+
 def _merge_rounds(active: DataFrame, n: int, stop: int) -> tuple[list[DataFrame], DataFrame]:
     """Merge reciprocal nearest neighbours until at most ``stop`` clusters are left: the merges and those clusters."""
     merges: list[DataFrame] = []
-    left = n
-    if left <= stop:
-        return merges, active
-    nn = _nearest(active, active, left).checkpoint()
-    while True:
-        pairs = nn.alias("a").join(nn.alias("b"), (F.col("a.nn") == F.col("b.id")) & (F.col("b.nn") == F.col("a.id")))
-        pairs = pairs.where(F.col("a.id") < F.col("b.id")).select(
-            F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.col("a.h").alias("height")
-        )
-        info = active.select("id", "key", "size", "first", "centroid")
-        merged = (
-            pairs.join(info.toDF("a", "ka", "na", "fa", "ca"), "a").join(info.toDF("b", "kb", "nb", "fb", "cb"), "b")
-            .withColumn("height", F.greatest("height", F.col("ka")[0], F.col("kb")[0]))
-            .select(
-                "a", "b", "height",
-                _merged_key_column(F.col("height"), F.col("ka"), F.col("kb"), F.col("na") + F.col("nb")).alias("key"),
-                (F.col("na") + F.col("nb")).alias("size"), F.least("fa", "fb").alias("first"),
-                F.zip_with(
-                    "ca", "cb",
-                    lambda x, y: (x * F.col("na") + y * F.col("nb")) / (F.col("na") + F.col("nb")),
-                ).alias("centroid"),
-            )
-            .withColumn("new_id", F.col("size") * F.lit(n) + F.col("first"))
-            .checkpoint()
-            # Estimated sizes multiply in joins and would explode over the rounds; that of a cached table is known.
-            .persist()
-        )
-        left -= merged.count()
-        merges.append(merged.select("key", "a", "b", "height", "size", "new_id"))
-        gone = merged.select(F.explode(F.array("a", "b")).alias("id"))
-        fresh = merged.select(F.col("new_id").alias("id"), "key", "size", "first", "centroid")
-        active = active.join(gone, "id", "left_anti").unionByName(fresh).checkpoint()
-        if left <= stop:
-            merged.unpersist()
-            return merges, active
-        stale = nn.join(gone, "id", "left_anti")
-        lost = stale.join(gone.withColumnRenamed("id", "nn"), "nn", "left_semi").select("id")
-        keep = stale.join(lost, "id", "left_anti")
-        seekers = active.join(lost.unionByName(fresh.select("id")), "id", "left_semi")
-        nn = keep.unionByName(_nearest(seekers, active, left)).checkpoint()
-        merged.unpersist()
+    left, copies, last = n, True, None
+    active = active.withColumns({"nn": F.lit(None).cast("long"), "h": F.lit(None).cast("double")})
+    while left > stop:
+        if copies:
+            active = _pair_copies(active).checkpoint()
+        asking = active.where(F.col("nn").isNull())
+        if merges:
+            gone = merges[-1].select(F.explode(F.array("a", "b")).alias("nn"))
+            asking = asking.unionByName(active.join(gone, "nn", "left_semi").select(*active.columns))
+        after = _merge_pairs(_with_nearest(active, asking, left), n).checkpoint()
+        # Estimated sizes multiply in joins and would explode over the rounds; that of a cached table is known.
+        after = after.persist()
+        left, copies = after.agg(F.count(F.lit(1)), F.coalesce(F.bool_or(F.col("height") == 0), F.lit(False))).first()
+        if last:
+            last.unpersist()
+        made = after.where(F.col("a").isNotNull())
+        merges.append(made.select("key", "a", "b", "height", "size", F.col("id").alias("new_id")))
+        active, last = after.drop("a", "b", "height"), after
+    if last:
+        last.unpersist()
+    return merges, active
 
 
 def ward_linkage(
@@ -253,7 +266,7 @@ def ward_linkage(
         F.col(vector).cast("array<double>").alias("centroid"),
     )
     merges, active = _merge_rounds(start, n, max(task_clusters, 1))
-    merges.append(_finish(active, n))
+    merges.append(_finish(active, n).checkpoint())  # numbering reads it more than once
     allm = merges[0]
     for m in merges[1:]:
         allm = allm.unionByName(m)

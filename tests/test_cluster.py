@@ -74,6 +74,18 @@ def test_rounds_keep_the_order_of_ties(spark, task_clusters):
     assert [(r.left_id, r.right_id) for r in got] == [(a, b) for a, b, _, _ in naive_ward(pts)]
 
 
+def test_many_copies_merge_in_few_rounds(spark):
+    pts = [[1.0, 2.0]] * 21 + [[5.0, 5.0]] * 4 + [[50.0, 0.0]]
+    start = spark.createDataFrame(
+        [(i, [-1.0, float(i)], 1, i, p) for i, p in enumerate(pts)], "id long, key array<double>, size long, first long, centroid array<double>"
+    )
+    merges, rest = cluster._merge_rounds(start, len(pts), 1)
+    assert len(merges) <= 8 and rest.count() == 1
+    df = spark.createDataFrame([(f"h{i:02d}", p) for i, p in enumerate(pts)], "hotel_name string, vector array<double>")
+    got = sorted(cluster.ward_linkage(df, task_clusters=1)[0].collect())
+    assert [(r.left_id, r.right_id) for r in got] == [(a, b) for a, b, _, _ in naive_ward(pts)]
+
+
 def test_search_between_blocks_finds_the_first_of_the_lowest():
     rng = np.random.default_rng(4)
     centres, sizes, ids = rng.integers(0, 3, (60, 4)) + 1e6, rng.integers(1, 3, 60).astype(float), np.arange(60)
