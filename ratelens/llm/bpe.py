@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ratelens.llm.batches import gather, text_slices
-from ratelens.llm.pieces import PieceEncoder
+from ratelens.llm.pieces import PieceEncoder, end_to_end
 from ratelens.sources.tables import read_table
 
 _NEVER = 1 << 60
@@ -217,7 +217,7 @@ class Bpe:
 
     @cached_property
     def pieces(self) -> PieceEncoder:
-        return PieceEncoder(lambda texts: [self.encode(text) for text in texts], keeps_spaces=False)
+        return PieceEncoder(lambda texts: end_to_end([self.encode(text) for text in texts]), keeps_spaces=False)
 
     def _table(self, render) -> OffsetTable:
         tokens = {number: token for token, number in self._model["vocab"].items()}

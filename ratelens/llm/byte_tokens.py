@@ -7,9 +7,12 @@ import os
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from ratelens.llm.pieces import PieceEncoder
+from ratelens.llm.batches import gather
+from ratelens.llm.pieces import PieceEncoder, end_to_end
 
 _JOINED = 64
 
@@ -47,28 +50,23 @@ class ByteTokenizer:
         model = json.loads(self.definition)
         return 1 + max([*model["model"]["vocab"].values(), *(token["id"] for token in model["added_tokens"])])
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """Ids of each text.
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts end to end, and how many each has.
 
         Pieces that start with a space and a word do not influence each other,
         so many go to the library as one text and are told apart by their bytes.
         """
-        alone = [i for i, text in enumerate(texts) if not (len(text) > 1 and text[0] == " " and not text[1].isspace() and len(text) < 200)]
-        out: list[list[int]] = [[]] * len(texts)
-        for i, found in zip(alone, self._library.encode_batch_fast([texts[i] for i in alone], add_special_tokens=False), strict=True):
-            out[i] = found.ids
-        rest = sorted(set(range(len(texts))) - set(alone))
-        groups = [rest[low : low + _JOINED] for low in range(0, len(rest), _JOINED)]
-        joined = self._library.encode_batch_fast(["".join([texts[i] for i in group]) for group in groups], add_special_tokens=False)
-        for group, found in zip(groups, joined, strict=True):
-            ids = found.ids
-            ends = np.cumsum([len(texts[i].encode()) for i in group])
-            cuts = np.searchsorted(np.cumsum(self._sizes[ids]), ends).tolist()
-            low = 0
-            for i, cut in zip(group, cuts, strict=True):
-                out[i] = ids[low : cut + 1]
-                low = cut + 1
-        return out
+        joins = np.fromiter((text[:1] == " " and 1 < len(text) < 200 and not text[1].isspace() for text in texts), bool, len(texts))
+        alone, rest = [text for text, join in zip(texts, joins, strict=True) if not join], [text for text, join in zip(texts, joins, strict=True) if join]
+        own, own_sizes = end_to_end([found.ids for found in self._library.encode_batch_fast(alone, add_special_tokens=False)])
+        joined = ["".join(rest[low : low + _JOINED]) for low in range(0, len(rest), _JOINED)]
+        ids, _ = end_to_end([found.ids for found in self._library.encode_batch_fast(joined, add_special_tokens=False)])
+        ends = np.cumsum(np.asarray(pc.binary_length(pa.array(rest, pa.large_string())), dtype=np.int64))
+        cuts = np.searchsorted(np.cumsum(self._sizes[ids]), ends) + 1
+        sizes, starts = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
+        sizes[~joins], sizes[joins] = own_sizes, np.diff(cuts, prepend=0)
+        starts[~joins], starts[joins] = np.cumsum(own_sizes) - own_sizes, len(own) + cuts - sizes[joins]
+        return gather(np.concatenate([own, ids]), starts, sizes), sizes
 
     @cached_property
     def pieces(self) -> PieceEncoder:

@@ -7,7 +7,8 @@ array operations.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +16,18 @@ import pyarrow.compute as pc
 
 from ratelens.llm.batches import gather
 
-Encode = Callable[[list[str]], list[list[int]]]
+Encode = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 MAX_PIECES = 1 << 19
 
 
+def end_to_end(lists: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of the lists, and how many each has."""
+    sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.fromiter(chain.from_iterable(lists), np.uint32, int(sizes.sum())), sizes
+
+
 class PieceEncoder:
-    """Encodes texts as ``encode`` does.
+    """Encodes texts as ``encode`` does, which returns the ids of all its texts end to end, and how many each has.
 
     With ``keeps_spaces`` the encoder joins a space to the word behind it, as
     byte-level encoders do.  A text where more white space follows a space, or
@@ -43,12 +50,11 @@ class PieceEncoder:
         new = [piece for piece in dict.fromkeys(pieces) if piece not in rows]
         if new:
             n, used = len(rows), int(self.ends[len(rows)])
-            found = self.encode(new)
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            total = used + int(sizes.sum())
+            found, sizes = self.encode(new)
+            total = used + len(found)
             self.ids = _grown(self.ids, total)
             self.ends = _grown(self.ends, n + len(new) + 1)
-            self.ids[used:total] = np.fromiter((i for ids in found for i in ids), np.uint32, total - used)
+            self.ids[used:total] = found
             self.ends[n + 1 : n + len(new) + 1] = used + np.cumsum(sizes)
             rows.update(zip(new, range(n, n + len(new)), strict=True))
         return np.fromiter(map(rows.__getitem__, pieces), np.int64, len(pieces))
@@ -62,7 +68,7 @@ class PieceEncoder:
         bounds = np.asarray(lists.offsets, dtype=np.int64)
         bounds = bounds - bounds[0]
         coded = flat.dictionary_encode()
-        seen = coded.dictionary.to_pylist()
+        seen = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if self.keeps_spaces:
             rows = self._find([" " + piece for piece in seen])[np.asarray(coded.indices)]
             rows[bounds[:-1]] = self._find(flat.take(pa.array(bounds[:-1])).to_pylist())
@@ -79,8 +85,9 @@ class PieceEncoder:
 
     def _replace(self, ids: np.ndarray, bounds: np.ndarray, texts: pa.Array, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         parts = [ids[low:high] for low, high in zip(bounds, bounds[1:], strict=False)]
-        for number, own in zip(whole, self.encode(texts.take(pa.array(whole)).to_pylist()), strict=True):
-            parts[number] = np.array(own, np.uint32)
+        found, sizes = self.encode(texts.take(pa.array(whole)).to_pylist())
+        for number, own in zip(whole, np.split(found, np.cumsum(sizes)[:-1]), strict=True):
+            parts[number] = own
         return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(part) for part in parts])])
 
 

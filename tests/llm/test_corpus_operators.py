@@ -137,6 +137,15 @@ def test_bpe_gives_the_library_ids_and_text(docs, empty):
     assert bpe.encode_documents(empty, own).count() == 0
 
 
+def test_byte_tokenizer_gives_all_ids_end_to_end():
+    path = tokenizer_path("byte_bpe_50k.json")
+    library, own = Tokenizer.from_file(path), byte_tokens.load_byte_tokenizer(path)
+    pieces = [" one", "two", "", " ", " \u2003x", " lärch,", " " + "long" * 60, "\n", *[f" word{i}" for i in range(150)]]
+    for asked in (pieces, pieces[1:4], pieces[:1]):
+        ids, sizes = own.encode(asked)
+        assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == [library.encode(piece, add_special_tokens=False).ids for piece in asked]
+
+
 def test_token_store_round_trip(spark, docs, empty):
     path = tokenizer_path("byte_bpe_50k.json")
     library, folder = Tokenizer.from_file(path), new_run_dir(spark, "test-tokens")
